@@ -49,5 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/_checkpoints"
 
 
+def stream_checkpoint(spark: SparkSession, job: str, table_folder: str) -> str:
+    """Checkpoint folder of a stream writing the tables in ``table_folder``;
+    tied to that folder, so a stream into other tables starts afresh."""
+    tag = hashlib.sha1(table_folder.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{job}/{tag}"
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
