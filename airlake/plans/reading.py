@@ -136,7 +136,7 @@ def site_extract_csv(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     folder = f"{job_dir(spark, 'site_extract_csv', source_dir)}/site_extract_{stamp}"
     extract = site_extract(spark, source_dir, as_of)
-    return write_csv_export(spark, extract, folder)
+    return write_csv_export(spark, extract, folder, f"site_extract_{stamp}.csv")
 
 
 def deployment_summary(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
