@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from airlake.functions import day_prefix, floor_minute, local_day, parse_instant, utc_day
 from airlake.operators import messages
-from airlake.operators.tables import overwrite_partitions, read_table, validated_write, write_table
+from airlake.operators.tables import read_table, validated_write, write_table
 from airlake.operators.validate import enforce
 from airlake.plans import base
 from airlake.schemas import CLEAN_COLUMNS, METRIC_NAMES, RAW
@@ -39,28 +39,23 @@ WINDOW_START = "2021-10-31 00:00:00"
 WINDOW_END = "2021-10-31 02:00:00"
 
 
-def store_raw(spark: SparkSession, raw: DataFrame, path: str, replace_days_only: bool = False) -> DataFrame:
-    """Validate raw rows and write them partitioned by UTC day.
+def store_raw(spark: SparkSession, raw: DataFrame, path: str, days: list | None = None) -> DataFrame:
+    """Validate raw rows and write them partitioned by UTC day: the whole
+    table, or with ``days`` exactly those days.
 
     Fails, writing nothing, on a bad id, time text or length, or when two
     different rows share (device_id, time_).
     """
     staged = messages.with_raw_day(raw)
-    validated_write(
-        staged,
-        lambda df: messages.raw_table_breaches(df),
-        "raw",
-        path,
-        ["day"],
-        dynamic=replace_days_only,
-    )
+    validated_write(staged, messages.raw_table_breaches, "raw", path, ["day"], days=days)
     return read_table(spark, path, RAW_STORED)
 
 
-def store_clean(spark: SparkSession, clean: DataFrame, path: str, replace_days_only: bool = False) -> DataFrame:
-    """Check one row per (device_id, time_) and write by UTC day."""
+def store_clean(spark: SparkSession, clean: DataFrame, path: str, days: list | None = None) -> DataFrame:
+    """Check one row per (device_id, time_) and write by UTC day: the whole
+    table, or with ``days`` exactly those days."""
     staged = clean.withColumn("day", utc_day(F.col("time_")))
-    validated_write(staged, messages.clean_key_breaches, "clean", path, ["day"], dynamic=replace_days_only)
+    validated_write(staged, messages.clean_key_breaches, "clean", path, ["day"], days=days)
     return read_table(spark, path, CLEAN_STORED)
 
 
@@ -199,7 +194,6 @@ __all__ = [
     "enforce",
     "incomplete_minutes",
     "minute_rollup",
-    "overwrite_partitions",
     "raw_days",
     "raw_load",
     "raw_time_window",

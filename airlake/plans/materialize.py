@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.operators.tables import overwrite_partitions, path_exists, read_table
+from airlake.operators.tables import path_exists, read_table, replace_days
 from airlake.plans import base
 from airlake.schemas import READING_COLUMNS
 from airlake.session import job_dir, prepare
@@ -31,12 +31,13 @@ def day_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def changed_days(new: DataFrame, stored: DataFrame, columns: list[str]) -> list:
-    """Days of ``new`` whose rows differ from ``stored``'s (one small row
-    per day reaches the driver)."""
+    """Days whose rows differ between ``new`` and ``stored``, days that
+    vanished included (one small row per day reaches the driver)."""
     a = day_fingerprints(new, columns).alias("a")
     b = day_fingerprints(stored, columns).alias("b")
-    diff = a.join(b, "day", "left").filter(
-        F.col("b.n").isNull()
+    diff = a.join(b, "day", "full").filter(
+        F.col("a.n").isNull()
+        | F.col("b.n").isNull()
         | (F.col("a.n") != F.col("b.n"))
         | (F.col("a.h1") != F.col("b.h1"))
         | (F.col("a.h2") != F.col("b.h2"))
@@ -56,7 +57,7 @@ def store_reading(spark: SparkSession, view: DataFrame, path: str) -> list:
             days = sorted(r["day"] for r in view.select("day").distinct().collect())
         if days:
             part = view.filter(F.col("day").isin(days))
-            overwrite_partitions(part.sortWithinPartitions("zone", "time_utc"), path, ["day"])
+            replace_days(spark, part.sortWithinPartitions("zone", "time_utc"), path, days)
         return days
     finally:
         view.unpersist()
