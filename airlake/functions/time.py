@@ -21,7 +21,11 @@ def _col(c) -> Column:
 
 
 def has_offset(text) -> Column:
-    return _col(text).rlike(OFFSET_PATTERN)
+    """True when the text ends in ``Z`` or ``+hh:mm`` / ``-hh:mm`` (tested
+    with plain character checks, which cost a fraction of a regex)."""
+    text = _col(text)
+    numeric = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    return text.endswith("Z") | numeric
 
 
 def try_parse_instant(text, tz: str = LONDON) -> Column:

@@ -31,16 +31,30 @@ def with_instant(df: DataFrame, strict: bool = True, name: str = "instant") -> D
 
 
 def with_raw_day(raw: DataFrame) -> DataFrame:
-    """Adds the UTC day of the parsed time, the raw table's partition."""
+    """Adds the UTC day of the parsed time, the raw table's partition; bad
+    time text fails the job."""
     return raw.withColumn("day", utc_day(parse_instant(F.col("time_"))))
 
 
-def raw_rules(lower_ids: bool) -> list[Rule]:
+def with_checked_day(raw: DataFrame) -> DataFrame:
+    """Adds the UTC day and ``_bad_time``; the time text is parsed once and
+    bad text gives a NULL day for :func:`raw_table_breaches` to count."""
+    instant = try_parse_instant(F.col("time_"))
+    return raw.withColumn("_instant", instant).select(
+        *raw.columns,
+        utc_day(F.col("_instant")).alias("day"),
+        (F.col("time_").isNotNull() & F.col("_instant").isNull()).alias("_bad_time"),
+    )
+
+
+def raw_rules(lower_ids: bool, bad_time=None) -> list[Rule]:
+    if bad_time is None:
+        bad_time = F.col("time_").isNotNull() & try_parse_instant(F.col("time_")).isNull()
     rules = [
         Rule("not_null", "device_id", F.col("device_id").isNull()),
         Rule("not_null", "time_", F.col("time_").isNull()),
         Rule("uuid", "device_id", F.col("device_id").isNotNull() & ~is_uuid(F.col("device_id"), lower_ids)),
-        Rule("parse", "time_", F.col("time_").isNotNull() & try_parse_instant(F.col("time_")).isNull()),
+        Rule("parse", "time_", bad_time),
     ]
     rules += [Rule("length", c, too_long(F.col(c), n)) for c, n in RAW_LENGTHS]
     return rules
@@ -66,9 +80,10 @@ def raw_breaches(messages: DataFrame) -> DataFrame:
 
 def raw_table_breaches(raw: DataFrame) -> DataFrame:
     """Rules a would-be raw table must pass: valid ids and times, lengths, and
-    one row per (device_id, time_)."""
+    one row per (device_id, time_).  Uses ``_bad_time`` when present."""
+    bad_time = F.col("_bad_time") if "_bad_time" in raw.columns else None
     return count_breaches(
-        raw, raw_rules(lower_ids=False), [UniqueRule("unique", "device_id,time_", ("device_id", "time_"))]
+        raw, raw_rules(lower_ids=False, bad_time=bad_time), [UniqueRule("unique", "device_id,time_", ("device_id", "time_"))]
     )
 
 

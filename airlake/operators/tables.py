@@ -83,6 +83,7 @@ def validated_write(
     partition_by: list[str] | None = None,
     dynamic: bool = False,
     days: list | None = None,
+    drop: list[str] = (),
 ) -> None:
     """Check ``df`` with ``counts_of(df)`` and write it only if no rule breaks.
 
@@ -94,12 +95,13 @@ def validated_write(
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enforce(counts_of(df), table)
+        out = df.drop(*drop)
         if days is not None:
-            replace_days(df.sparkSession, df, path, days)
+            replace_days(df.sparkSession, out, path, days)
         elif dynamic:
-            overwrite_partitions(df, path, partition_by)
+            overwrite_partitions(out, path, partition_by)
         else:
-            write_table(df, path, partition_by)
+            write_table(out, path, partition_by)
     finally:
         df.unpersist()
 

@@ -15,7 +15,7 @@ from airlake.operators import joins, messages, windows
 from airlake.operators.deployments import deployment_rows
 from airlake.operators.devices import device_versions, latest_devices
 from airlake.schemas import READING_COLUMNS, READING_CONTEXT_COLUMNS, daily_stat_columns
-from airlake.session import prepare
+from airlake.session import materialized, prepare
 from airlake.sources import devices as device_source
 from airlake.sources import sheets, tables
 
@@ -75,10 +75,19 @@ def context(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFra
     return context_from(clean(spark, source_dir), device(spark, source_dir), deployment(spark, source_dir), as_of)
 
 
-def reading_from(ctx: DataFrame, day_tz: str = "Europe/London", plain_rolling: bool = False) -> DataFrame:
+def reading_from(
+    ctx: DataFrame, day_tz: str = "Europe/London", plain_rolling: bool = False, materialize: bool = True
+) -> DataFrame:
     """The reading view over context rows: daily area and zone statistics by
     ``day_tz`` date and rolling zone CO2 over all days.  Keeps ``start_time``
-    and adds ``day``; ordering is left to the caller."""
+    and adds ``day``; ordering is left to the caller.
+
+    The statistics read the context rows five times (two daily aggregates,
+    and the counts, tails and rows of the rolling windows), so with
+    ``materialize`` the context is computed once and checkpointed first.
+    """
+    if materialize:
+        ctx = materialized(ctx)
     df = ctx.withColumn("day", F.to_date(F.from_utc_timestamp(F.col("time_utc"), day_tz)))
     roll = windows.rolling_by_zone_plain if plain_rolling else windows.rolling_by_zone
     df = roll(df, "zone", READING_ORDER)

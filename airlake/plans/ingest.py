@@ -46,8 +46,10 @@ def store_raw(spark: SparkSession, raw: DataFrame, path: str, days: list | None
     Fails, writing nothing, on a bad id, time text or length, or when two
     different rows share (device_id, time_).
     """
-    staged = messages.with_raw_day(raw)
-    validated_write(staged, messages.raw_table_breaches, "raw", path, ["day"], days=days)
+    staged = messages.with_checked_day(raw)
+    validated_write(
+        staged, messages.raw_table_breaches, "raw", path, ["day"], days=days, drop=["_bad_time"]
+    )
     return read_table(spark, path, RAW_STORED)
 
 

@@ -18,6 +18,7 @@ from airlake.functions import local_day, site_matches, utc_day
 from airlake.operators import windows
 from airlake.plans import base
 from airlake.schemas import READING_COLUMNS, READING_CONTEXT_COLUMNS
+from airlake.session import materialized
 from airlake.sources.export import write_csv_export
 
 SITE_EXTRACT_COLUMNS = [
@@ -53,7 +54,7 @@ def reading_view(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF)
 
 def zone_rolling_co2(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
     """The rolling zone CO2 statistics on their own."""
-    ctx = base.context(spark, source_dir, as_of)
+    ctx = materialized(base.context(spark, source_dir, as_of))
     df = windows.rolling_by_zone(ctx, "zone", base.READING_ORDER)
     return df.select(
         "zone",

@@ -49,6 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/_checkpoints"
 
 
+def materialized(df):
+    """``df`` computed once and saved in the shared checkpoint folder, with
+    its lineage cut; later plans read the saved rows instead of recomputing
+    them, and a lost executor costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
+
+
 def stream_checkpoint(spark: SparkSession, job: str, table_folder: str) -> str:
     """Checkpoint folder of a stream writing the tables in ``table_folder``;
     tied to that folder, so a stream into other tables starts afresh."""

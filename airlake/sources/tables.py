@@ -17,8 +17,19 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the files give fewer scan tasks than
+    there are cores (a few large files with one row group each); with many
+    files this is a no-op and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "sensor_messages")
+    """The delivered messages, the largest input, spread over the cores."""
+    return spread(read_input(spark, source_dir, "sensor_messages"))
 
 
 def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
