@@ -27,18 +27,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def laid_out(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows arranged for a partitioned write.
+
+    A rebalance on the partition columns lets adaptive execution cut each
+    partition's rows into tasks of the advisory size, so a day becomes a few
+    files of sensible size whatever its volume, instead of one file per day
+    and upstream task.  Within a file rows are sorted by the remaining key
+    columns, which keeps Parquet min/max statistics tight for filters on
+    device and time.
+    """
+    keys = [c for c in ("device_id", "time_", "time_utc") if c in df.columns]
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a whole table."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        laid_out(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Rewrite exactly the partitions present in ``df``; others stay."""
     (
-        df.write.mode("overwrite")
+        laid_out(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
