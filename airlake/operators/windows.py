@@ -6,10 +6,10 @@ never lands whole in one task, and the small result is broadcast back.
 
 Rolling statistics count rows, not minutes, over a zone's whole history.
 Partitioning by zone alone would put a zone's entire history in one task, so
-:func:`rolling_by_zone` numbers the rows of each zone from per-hour counts and
-works hour by hour, carrying the last rows of earlier hours into each hour as a
-halo.  The result is exact, and no task holds more than one zone-hour plus the
-halo.
+:func:`rolling_by_zone` numbers the rows of each zone from per-hour counts,
+cuts the zone into blocks of a bounded number of rows, and carries the last
+rows before each block into it as a halo.  The result is exact, and no task
+holds more than one block plus the halo.
 """
 
 from __future__ import annotations
@@ -85,20 +85,24 @@ def rolling_by_zone(
     short: int = 5,
     long: int = 30,
     bucket: str = "hour",
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Rolling mean over the row and ``short`` rows before it, and min and max
     over the row and ``long`` rows before it, per zone (NULL is one group)
-    in ``order``.  ``order[0]`` must be a timestamp; rows are processed per
-    zone and ``bucket`` of it.
-
-    1. Count rows per (zone, bucket) and turn the counts into each bucket's
-       offset in the zone's row order (a small table).
-    2. Take each bucket's last ``long`` rows (a top-k that limits map-side) and
-       give them their position in the zone.
-    3. Each bucket asks for the ``long`` positions just before its offset; the
-       matching tail rows join it as halo rows.
-    4. One window per (zone, bucket) over the bucket's rows and its halo, then
-       the halo rows are dropped.
+    in ``order``.  ``order[0]`` must be a timestamp.
+
+    1. Count rows per (zone, ``bucket`` of time) and turn the counts into each
+       bucket's offset in the zone's row order (a small table).
+    2. Group consecutive buckets into blocks of about ``rows_per_task`` rows
+       (a bucket is never split, so a block holds at most ``rows_per_task``
+       plus one bucket).
+    3. Each block after a zone's first asks for the ``long`` positions just
+       before its first row.  Only the few buckets holding them are read
+       again: their last rows (a per-group top-k) get their positions and join
+       the block as halo rows.
+    4. One window per (zone, block) over its rows and halo; the halo rows are
+       then dropped.  The result equals one window over each zone's whole
+       history, but no task holds more than a block.
     """
     span = max(short, long)
     kv, kn = _key_cols(zone)
@@ -107,36 +111,62 @@ def rolling_by_zone(
 
     counts = base.groupBy("_kv", "_kn", "_b").agg(F.count(F.lit(1)).alias("_n"))
     wz = Window.partitionBy("_kv", "_kn").orderBy("_b")
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(wz.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = (
+        counts.withColumn(
+            "_off", F.coalesce(F.sum("_n").over(wz.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        )
+        .withColumn("_blk", F.floor(F.col("_off") / F.lit(rows_per_task)))
+        .withColumn("_k", F.row_number().over(wz))
+    )
+
+    # Block starts after a zone's first row, with the buckets just before
+    # them that hold the halo (each bucket has a row, so at most ``span``).
+    starts = (
+        offsets.groupBy("_kv", "_kn", "_blk")
+        .agg(F.min("_off").alias("_start"), F.min("_k").alias("_k0"))
+        .filter(F.col("_start") > 0)
+    )
+    near = starts.select(
+        "_kv", "_kn", "_start", F.explode(F.sequence(F.greatest(F.col("_k0") - span, F.lit(1)), F.col("_k0") - 1)).alias("_k")
+    )
+    needed = (
+        near.join(offsets, ["_kv", "_kn", "_k"])
+        .filter(F.col("_off") + F.col("_n") > F.col("_start") - span)
+        .select("_kv", "_kn", "_b")
+        .distinct()
+    )
+    requests = starts.select(
+        "_kv",
+        "_kn",
+        F.col("_blk").alias("_target"),
+        F.explode(F.sequence(F.greatest(F.col("_start") - span, F.lit(0)), F.col("_start") - 1)).alias("_g"),
     )
 
     wt = Window.partitionBy("_kv", "_kn", "_b").orderBy(*_reverse_order(order))
     tails = (
-        base.withColumn("_p", F.row_number().over(wt))
+        base.join(needed, ["_kv", "_kn", "_b"], "left_semi")
+        .withColumn("_p", F.row_number().over(wt))
         .filter(F.col("_p") <= span)
-        .join(offsets, ["_kv", "_kn", "_b"])
+        .join(offsets.select("_kv", "_kn", "_b", "_n", "_off"), ["_kv", "_kn", "_b"])
         .withColumn("_g", F.col("_off") + F.col("_n") - F.col("_p"))
         .drop("_p", "_n", "_off", "_b")
     )
-
-    requests = offsets.filter(F.col("_off") > 0).select(
-        "_kv",
-        "_kn",
-        F.col("_b").alias("_target"),
-        F.explode(F.sequence(F.greatest(F.col("_off") - span, F.lit(0)), F.col("_off") - 1)).alias("_g"),
-    )
     halo = (
         tails.join(requests, ["_kv", "_kn", "_g"])
         .drop("_g")
-        .withColumnRenamed("_target", "_b")
+        .withColumnRenamed("_target", "_blk")
         .withColumn("_halo", F.lit(True))
     )
 
-    rows = base.withColumn("_halo", F.lit(False)).unionByName(halo)
-    w = Window.partitionBy("_kv", "_kn", "_b").orderBy(*_order(order))
+    rows = (
+        base.join(offsets.select("_kv", "_kn", "_b", "_blk"), ["_kv", "_kn", "_b"])
+        .drop("_b")
+        .withColumn("_halo", F.lit(False))
+        .unionByName(halo)
+    )
+    w = Window.partitionBy("_kv", "_kn", "_blk").orderBy(*_order(order))
     out = _add_rolling(rows, w, value, short, long)
-    return out.filter(~F.col("_halo")).drop("_b", "_kv", "_kn", "_halo")
+    return out.filter(~F.col("_halo")).drop("_blk", "_kv", "_kn", "_halo")
 
 
 def numbered_per_key(df: DataFrame, key: str, order_desc: str, name: str) -> DataFrame:

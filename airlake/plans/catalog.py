@@ -26,10 +26,16 @@ ORDER BY site NULLS FIRST
 """
 
 
-def objects(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six objects, each with its documented columns in order."""
+def objects(spark: SparkSession, source_dir: str, materialize: bool = True) -> dict[str, DataFrame]:
+    """The six objects, each with its documented columns in order.
+
+    With ``materialize`` the reading view's context rows are computed once up
+    front (see :func:`airlake.plans.base.reading_from`); listing columns
+    needs no rows and skips that.
+    """
     prepare(spark)
-    reading = base.reading(spark, source_dir).select(*READING_COLUMNS)
+    ctx = base.context(spark, source_dir)
+    reading = base.reading_from(ctx, materialize=materialize).select(*READING_COLUMNS)
     return {
         "raw": base.raw(spark, source_dir).select(*RAW.fieldNames()),
         "clean": base.clean(spark, source_dir),
@@ -40,10 +46,10 @@ def objects(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def register(spark: SparkSession, source_dir: str) -> list[str]:
+def register(spark: SparkSession, source_dir: str, materialize: bool = True) -> list[str]:
     """Register the six objects as temporary views under their names."""
     names = []
-    for name, df in objects(spark, source_dir).items():
+    for name, df in objects(spark, source_dir, materialize).items():
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
@@ -52,7 +58,7 @@ def register(spark: SparkSession, source_dir: str) -> list[str]:
 def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered objects and their columns, from the session catalog."""
     rows = []
-    for name in register(spark, source_dir):
+    for name in register(spark, source_dir, materialize=False):
         for i, col in enumerate(spark.catalog.listColumns(name), start=1):
             rows.append((name, i, col.name, name in VIEWS))
     schema = T.StructType(

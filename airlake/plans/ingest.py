@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from airlake.functions import day_prefix, floor_minute, local_day, parse_instant, utc_day
 from airlake.operators import messages
 from airlake.operators.tables import read_table, validated_write, write_table
-from airlake.operators.validate import enforce
 from airlake.plans import base
-from airlake.schemas import CLEAN_COLUMNS, METRIC_NAMES, RAW
+from airlake.schemas import METRIC_NAMES, RAW
 from airlake.session import job_dir, prepare
 from airlake.sources import tables
 
@@ -80,14 +79,28 @@ def raw_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return base.raw(spark, source_dir).select(day_prefix("time_").alias("day")).distinct().orderBy("day")
 
 
+def text_superset(start: str, end: str) -> "F.Column":
+    """A filter on time text that keeps every row whose instant can lie in
+    [start, end]: ISO text starts with its local date, which is at most a day
+    from the UTC date.  It only narrows what is read (Parquet min/max
+    statistics on the text column); the exact test is on the instant."""
+    import datetime as dt
+
+    lo = (dt.date.fromisoformat(start[:10]) - dt.timedelta(days=1)).isoformat()
+    hi = (dt.date.fromisoformat(end[:10]) + dt.timedelta(days=2)).isoformat()
+    return (F.col("time_") >= F.lit(lo)) & (F.col("time_") < F.lit(hi))
+
+
 def raw_time_window(
     spark: SparkSession, source_dir: str, start: str = WINDOW_START, end: str = WINDOW_END
 ) -> DataFrame:
     """Raw rows whose parsed instant lies in [start, end], compared as
     instants, never as text."""
+    prepare(spark)
     t = parse_instant(F.col("time_"))
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return base.raw(spark, source_dir).filter((t >= lo) & (t <= hi))
+    near = tables.read_messages(spark, source_dir).filter(text_superset(start, end))
+    return messages.raw_rows(near).filter((t >= lo) & (t <= hi))
 
 
 def time_text_formats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,20 +198,3 @@ def device_day_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         "device_id", "day", "n_messages", "n_minutes", F.coalesce("n_clean", F.lit(0)).cast("long").alias("n_clean")
     )
 
-
-__all__ = [
-    "CLEAN_COLUMNS",
-    "clean_days",
-    "clean_rebuild",
-    "clean_validation",
-    "device_day_coverage",
-    "duplicate_messages",
-    "enforce",
-    "incomplete_minutes",
-    "minute_rollup",
-    "raw_days",
-    "raw_load",
-    "raw_time_window",
-    "raw_validation",
-    "time_text_formats",
-]

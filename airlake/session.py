@@ -50,14 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialized(df):
-    """``df`` computed once and saved in the shared checkpoint folder, with
-    its lineage cut; later plans read the saved rows instead of recomputing
-    them, and a lost executor costs a re-read, not a recomputation."""
+    """``df`` computed once and written as Parquet in the shared checkpoint
+    folder, with its lineage cut.  Later plans read the saved columns they
+    need instead of recomputing the rows, and a lost executor costs a
+    re-read, not a recomputation.  (An RDD checkpoint would compute the rows
+    twice and store them without column pruning.)"""
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark)}/frames/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, table_folder: str) -> str:

@@ -113,9 +113,11 @@ def _rolling_input(spark, n=40):
     return spark.createDataFrame(rows, "zone string, time_utc timestamp, device_id string, start_time timestamp, co2 double")
 
 
-@pytest.mark.parametrize("bucket", ["hour", "minute"])
-def test_rolling_frames_count_rows(spark, bucket):
-    df = windows.rolling_by_zone(_rolling_input(spark), "zone", ["time_utc", "device_id", "start_time"], bucket=bucket)
+@pytest.mark.parametrize("bucket, per_task", [("hour", 1_000_000), ("minute", 1), ("minute", 7)])
+def test_rolling_frames_count_rows(spark, bucket, per_task):
+    df = windows.rolling_by_zone(
+        _rolling_input(spark), "zone", ["time_utc", "device_id", "start_time"], bucket=bucket, rows_per_task=per_task
+    )
     last = df.orderBy(F.desc("time_utc")).first()
     assert (last.co2_mean_rolling_5_rows, last.co2_min_rolling_30_rows, last.co2_max_rolling_30_rows) == (37.5, 10.0, 40.0)
 
@@ -134,9 +136,9 @@ def test_rolling_by_buckets_equals_one_window_per_zone(spark):
     order = ["time_utc", "device_id", "start_time"]
     cols = ["zone", "time_utc", "device_id", "start_time", "co2_mean_rolling_5_rows", "co2_min_rolling_30_rows", "co2_max_rolling_30_rows"]
     plain = sorted(map(tuple, windows.rolling_by_zone_plain(df, "zone", order).select(*cols).collect()), key=repr)
-    for bucket in ["minute", "hour", "day"]:
-        fast = sorted(map(tuple, windows.rolling_by_zone(df, "zone", order, bucket=bucket).select(*cols).collect()), key=repr)
-        assert fast == plain
+    for bucket, per_task in [("minute", 1), ("minute", 25), ("hour", 3), ("hour", 100), ("day", 1_000_000)]:
+        fast = windows.rolling_by_zone(df, "zone", order, bucket=bucket, rows_per_task=per_task)
+        assert sorted(map(tuple, fast.select(*cols).collect()), key=repr) == plain
 
 
 FOYER_SHEET = sheet_rows(
