@@ -72,7 +72,7 @@ def _add_rolling(df: DataFrame, w: Window, value: str, short: int, long: int) ->
 def rolling_by_zone_plain(
     df: DataFrame, zone: str, order: list[str], value: str = "co2", short: int = 5, long: int = 30
 ) -> DataFrame:
-    """Reference form: one window per zone over its whole history."""
+    """Plain form: one window per zone over its whole history."""
     w = Window.partitionBy(zone).orderBy(*_order(order))
     return _add_rolling(df, w, value, short, long)
 

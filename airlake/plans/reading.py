@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlake.functions import local_day, site_matches, utc_day
+from airlake.functions import local_day, local_time, site_matches, utc_day
 from airlake.operators import windows
 from airlake.plans import base
 from airlake.schemas import READING_COLUMNS
@@ -176,3 +176,100 @@ def zone_time_ties(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF
         .filter(F.col("n_rows") >= 2)
     )
 
+
+
+def zone_hour_summary(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
+    """Per zone and hour: readings, devices and mean CO2, humidity and
+    temperature, a table about thirty times smaller than the view for
+    dashboards.
+
+    Hours are UTC hours, so the repeated London hour of the autumn change
+    stays two rows; ``hour_europe_london`` labels each with its wall-clock
+    start.  Readings without a location form the NULL zone's rows.
+    """
+    ctx = base.context(spark, source_dir, as_of)
+    hour = F.date_trunc("hour", F.col("time_utc"))
+    return (
+        ctx.groupBy("zone", hour.alias("hour_utc"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("device_id").alias("n_devices"),
+            F.avg("co2").alias("co2_mean"),
+            F.avg("humidity").alias("humidity_mean"),
+            F.avg("temperature").alias("temperature_mean"),
+        )
+        .select(
+            "zone",
+            "hour_utc",
+            local_time(F.col("hour_utc")).alias("hour_europe_london"),
+            "n_rows",
+            "n_devices",
+            "co2_mean",
+            "humidity_mean",
+            "temperature_mean",
+        )
+    )
+
+
+# Indoor CO2 level above which ventilation guidance asks for action, in ppm.
+CO2_LIMIT = 1000.0
+
+
+def co2_exceedance_minutes(
+    spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF, limit: float = CO2_LIMIT
+) -> DataFrame:
+    """Per site and London day: the minutes with readings, those whose
+    highest CO2 is above ``limit``, and the longest run of consecutive
+    readings minutes above it (its length, first and last minute).
+
+    A run counts the site's observed minutes in time order; a minute below
+    or at the limit ends it, a minute without readings does not.  The first
+    aggregate leaves at most one row per site and minute (1,500 a day), so
+    the windows that number the runs work on bounded groups however many
+    sensors a site has.
+    """
+    ctx = base.context(spark, source_dir, as_of).filter(F.col("site").isNotNull())
+    return exceedance_runs(ctx.withColumn("day", local_day(F.col("time_utc"))), ["site", "day"], limit)
+
+
+def exceedance_runs(df: DataFrame, keys: list[str], limit: float, value: str = "co2") -> DataFrame:
+    """Per ``keys`` group of ``df`` (rows with ``time_utc`` and ``value``):
+    minutes with rows, minutes whose highest ``value`` is above ``limit``,
+    and the longest run of consecutive observed minutes above it (ties go
+    to the earliest run)."""
+    minutes = (
+        df.groupBy(*keys, F.col("time_utc").alias("minute"))
+        .agg(F.max(value).alias("_max"))
+        .withColumn("above", F.col("_max") > F.lit(limit))
+    )
+    group = Window.partitionBy(*keys).orderBy("minute")
+    side = Window.partitionBy(*keys, "above").orderBy("minute")
+    numbered = minutes.withColumn("run", F.row_number().over(group) - F.row_number().over(side))
+    runs = (
+        numbered.filter(F.col("above"))
+        .groupBy(*keys, "run")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("minute").alias("first"),
+            F.max("minute").alias("last"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.max_by(
+                F.struct("n", "first", "last"),
+                F.struct(F.col("n"), -F.unix_seconds(F.col("first"))),
+            ).alias("longest")
+        )
+    )
+    counts = minutes.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_minutes"),
+        F.count_if(F.col("above")).alias("n_minutes_above"),
+    )
+    return counts.join(runs, keys, "left").select(
+        *keys,
+        "n_minutes",
+        "n_minutes_above",
+        F.coalesce(F.col("longest.n"), F.lit(0)).cast("long").alias("longest_run_minutes"),
+        F.col("longest.first").alias("longest_run_start"),
+        F.col("longest.last").alias("longest_run_end"),
+    )
