@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlake.functions import local_day, try_parse_instant
+from airlake.operators import joins
 from airlake.operators.devices import device_breaches, device_versions, latest_devices
 from airlake.operators.tables import Staged, read_or_empty, read_table, validated_write
 from airlake.plans import base
@@ -135,3 +137,51 @@ def unknown_device_readings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.min("time_").alias("first_time"), F.max("time_").alias("last_time")
     )
     return clean.join(known, "device_id", "left_anti")
+
+
+def device_battery_report(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
+    """Per device: its last message, its latest battery text (and volts when
+    the text is a number), how many messages said ``LOW``, the last London
+    day one did, and whole days from the last message to ``as_of``.
+
+    Built from the delivered messages, so devices never catalogued appear
+    too (with NULL catalogue fields) and catalogued devices that sent nothing
+    have NULL message fields.  Each figure is a partial aggregate per device,
+    so a device sending a third of all messages costs one row per task
+    before the shuffle.  Messages whose time text does not parse are left
+    out; the raw load reports them.  Repeats of one (device, time text,
+    battery text) count once, as in the raw table.
+    """
+    instant = try_parse_instant(F.col("time_"))
+    low = F.upper(F.trim(F.col("battery"))) == F.lit("LOW")
+    messages = (
+        tables.read_messages(spark, source_dir)
+        .select(F.lower("device_id").alias("device_id"), "time_", "battery")
+        .distinct()
+        .select("device_id", instant.alias("instant"), "battery")
+        .filter(F.col("instant").isNotNull())
+    )
+    per_device = messages.groupBy("device_id").agg(
+        F.max("instant").alias("last_message_utc"),
+        F.max(F.when(F.col("battery").isNotNull(), F.struct("instant", "battery"))).alias("_latest"),
+        F.count_if(low).alias("n_low_messages"),
+        F.max(F.when(low, local_day(F.col("instant")))).alias("last_low_day"),
+    )
+    until = joins.as_of_column(as_of)
+    known = base.device(spark, source_dir).select(
+        F.lower("device_id").alias("device_id"), "serial_number", "verbose_name"
+    )
+    return known.join(per_device, "device_id", "full").select(
+        "device_id",
+        "serial_number",
+        "verbose_name",
+        "last_message_utc",
+        F.col("_latest.battery").alias("battery_latest"),
+        F.col("_latest.instant").alias("battery_latest_utc"),
+        F.trim(F.col("_latest.battery")).try_cast("double").alias("battery_volts"),
+        F.coalesce("n_low_messages", F.lit(0)).cast("long").alias("n_low_messages"),
+        "last_low_day",
+        F.floor((F.unix_seconds(until) - F.unix_seconds(F.col("last_message_utc"))) / 86400)
+        .cast("long")
+        .alias("days_since_last_message"),
+    )

@@ -77,3 +77,41 @@ def test_exceedance_runs_against_brute_force(spark):
     df = spark.createDataFrame(rows, "site string, time_utc timestamp, co2 double")
     got = {r["site"]: tuple(r)[1:] for r in exceedance_runs(df, ["site"], 1000.0).collect()}
     assert got == brute_force_runs(rows, 1000.0)
+
+
+def test_device_battery_report_edge_cases(spark):
+    from airlake.plans.devices import device_battery_report
+    from inputs import DEV1, DEV2, DEV3, device_object, message, snapshot, write_inputs
+
+    unknown = "00000000-0000-4000-8000-0000000000ff"
+    messages = [
+        # DEV1: LOW twice (one exact repeat), then a reading in volts
+        message(DEV1, "2021-11-01T10:00:00Z", battery="LOW"),
+        message(DEV1, "2021-11-01T10:00:00Z", battery="LOW"),
+        message(DEV1.upper(), "2021-11-02T23:30:00Z", battery=" low "),
+        message(DEV1, "2021-11-03T09:00:00+01:00", battery="3.61"),
+        # a later message without battery text leaves the latest text alone
+        message(DEV1, "2021-11-04T00:00:00", battery=None),
+        # DEV2: two texts at one instant, the larger text wins
+        message(DEV2, "2021-11-10T12:00:00Z", battery="3.20"),
+        message(DEV2, "2021-11-10T12:00:00Z", battery="3.30"),
+        # a device missing from the catalogue
+        message(unknown, "2021-11-15T23:59:00Z", battery="3.00"),
+    ]
+    devices = [device_object(DEV1, "S1", "one"), device_object(DEV2, "S2", "two"), device_object(DEV3, "S3", "idle")]
+    folder = write_inputs(spark, messages=messages, snapshots=[snapshot(1, dt.datetime(2021, 11, 1), devices)])
+    got = {r["device_id"]: r.asDict() for r in device_battery_report(spark, folder).collect()}
+    assert set(got) == {DEV1, DEV2, DEV3, unknown}
+
+    one = got[DEV1]
+    assert one["last_message_utc"] == dt.datetime(2021, 11, 4, 0, 0)
+    assert one["battery_latest"] == "3.61" and one["battery_volts"] == 3.61
+    assert one["battery_latest_utc"] == dt.datetime(2021, 11, 3, 8, 0)
+    assert one["n_low_messages"] == 2
+    # 23:30 UTC on 2 November is still 2 November in London (GMT)
+    assert one["last_low_day"] == dt.date(2021, 11, 2)
+    assert one["days_since_last_message"] == 12
+
+    assert got[DEV2]["battery_latest"] == "3.30" and got[DEV2]["n_low_messages"] == 0
+    assert got[DEV3]["last_message_utc"] is None and got[DEV3]["n_low_messages"] == 0
+    assert got[unknown]["serial_number"] is None and got[unknown]["days_since_last_message"] == 0
