@@ -115,3 +115,39 @@ def test_device_battery_report_edge_cases(spark):
     assert got[DEV2]["battery_latest"] == "3.30" and got[DEV2]["n_low_messages"] == 0
     assert got[DEV3]["last_message_utc"] is None and got[DEV3]["n_low_messages"] == 0
     assert got[unknown]["serial_number"] is None and got[unknown]["days_since_last_message"] == 0
+
+
+def d(day):
+    return dt.datetime(2021, 10, 1) + dt.timedelta(days=day - 1)
+
+
+def test_coverage_gaps_against_brute_force(spark):
+    from airlake.operators.joins import attach_gap, coverage_gaps
+
+    as_of = dt.datetime(2021, 11, 16)
+    deployments = [
+        # S1: two overlapping deployments, then a later one left open
+        ("S1", d(2), d(6)), ("S1", d(4), d(5)), ("S1", d(10), None),
+        # S2: one that touches the next exactly, then a gap
+        ("S2", d(1), d(3)), ("S2", d(3), d(4)), ("S2", d(8), d(9)),
+    ]
+    deps = spark.createDataFrame(deployments, "serial_number string, start_time timestamp, end_time timestamp")
+    rng = random.Random(3)
+    readings = [(s, d(1) + dt.timedelta(hours=rng.randint(-48, 24 * 50))) for s in ["S1", "S2", "S3"] for _ in range(200)]
+    readings += [("S1", d(6)), ("S1", d(10)), ("S2", d(4)), ("S2", d(8))]
+
+    def covered(serial, t):
+        return any(s == serial and a <= t <= (b or as_of) for s, a, b in deployments)
+
+    def brute_gap(serial, t):
+        ends = [b or as_of for s, a, b in deployments if s == serial and (b or as_of) < t]
+        starts = [a for s, a, b in deployments if s == serial and a > t]
+        return (max(ends) if ends else None, min(starts) if starts else None)
+
+    outside = [(s, t) for s, t in readings if not covered(s, t)]
+    df = spark.createDataFrame(outside, "serial_number string, time_utc timestamp")
+    got = sorted(
+        (r["serial_number"], r["time_utc"], r["gap_start"], r["gap_end"])
+        for r in attach_gap(df, coverage_gaps(deps, as_of)).collect()
+    )
+    assert got == sorted((s, t, *brute_gap(s, t)) for s, t in outside)
