@@ -236,7 +236,13 @@ def exceedance_runs(df: DataFrame, keys: list[str], limit: float, value: str = "
     """Per ``keys`` group of ``df`` (rows with ``time_utc`` and ``value``):
     minutes with rows, minutes whose highest ``value`` is above ``limit``,
     and the longest run of consecutive observed minutes above it (ties go
-    to the earliest run)."""
+    to the earliest run).
+
+    Minutes are numbered twice, in the group and in the group's minutes on
+    the same side of the limit; the difference is constant along a run.
+    Every run, above or not, becomes one row, and one more aggregate gives
+    all the figures, so the minutes are computed once and nothing is joined.
+    """
     minutes = (
         df.groupBy(*keys, F.col("time_utc").alias("minute"))
         .agg(F.max(value).alias("_max"))
@@ -245,27 +251,19 @@ def exceedance_runs(df: DataFrame, keys: list[str], limit: float, value: str = "
     group = Window.partitionBy(*keys).orderBy("minute")
     side = Window.partitionBy(*keys, "above").orderBy("minute")
     numbered = minutes.withColumn("run", F.row_number().over(group) - F.row_number().over(side))
-    runs = (
-        numbered.filter(F.col("above"))
-        .groupBy(*keys, "run")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("minute").alias("first"),
-            F.max("minute").alias("last"),
-        )
-        .groupBy(*keys)
-        .agg(
-            F.max_by(
-                F.struct("n", "first", "last"),
-                F.struct(F.col("n"), -F.unix_seconds(F.col("first"))),
-            ).alias("longest")
-        )
-    )
-    counts = minutes.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_minutes"),
-        F.count_if(F.col("above")).alias("n_minutes_above"),
+    runs = numbered.groupBy(*keys, "above", "run").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("minute").alias("first"),
+        F.max("minute").alias("last"),
     )
-    return counts.join(runs, keys, "left").select(
+    # Longest first, then earliest: the greatest (n, -start) among runs above.
+    rank = F.struct(F.col("n"), -F.unix_micros(F.col("first")))
+    longest = F.max(F.when(F.col("above"), F.struct(rank.alias("rank"), "n", "first", "last")))
+    return runs.groupBy(*keys).agg(
+        F.sum("n").alias("n_minutes"),
+        F.coalesce(F.sum(F.when(F.col("above"), F.col("n"))), F.lit(0)).alias("n_minutes_above"),
+        longest.alias("longest"),
+    ).select(
         *keys,
         "n_minutes",
         "n_minutes_above",
