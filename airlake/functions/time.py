@@ -21,10 +21,13 @@ def _col(c) -> Column:
 
 
 def has_offset(text) -> Column:
-    """True when the text ends in ``Z`` or ``+hh:mm`` / ``-hh:mm`` (tested
-    with plain character checks, which cost a fraction of a regex)."""
-    text = _col(text)
-    numeric = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    """True when the text ends in ``Z``, ``+hh:mm``, ``+hhmm`` or ``+hh``, or
+    the same with ``-`` (tested with plain character checks, which cost a
+    fraction of a regex).  A date alone also has ``-`` near its end, so signs
+    count only behind a time."""
+    text = F.rtrim(_col(text))
+    sign = lambda at: F.substring(text, at, 1).isin("+", "-")
+    numeric = (F.length(text) > 13) & ((sign(-6) & (F.substring(text, -3, 1) == ":")) | sign(-5) | sign(-3))
     return text.endswith("Z") | numeric
 
 

@@ -105,7 +105,8 @@ def deployment_breaches(rows: DataFrame) -> DataFrame:
     rules += [Rule("length", c, too_long(F.col(c), n)) for c, n in LENGTHS]
     for c, limit in RANGES:
         raw = F.col("_height" if c == "height" else "_baseline")
-        rules.append(Rule("range", c, F.abs(raw.try_cast("double")) >= limit))
+        lost = ~is_blank(raw) & F.col(c).isNull()  # not a number, or one that rounds out of range
+        rules.append(Rule("range", c, lost | (F.abs(raw.try_cast("double")) >= limit)))
     rules.append(Rule("order", "end_time", F.col("end_time") < F.col("start_time")))
     unique = [UniqueRule("unique", "serial_number,start_time", ("serial_number", "start_time"))]
     return count_breaches(rows, rules, unique)

@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file that says that a step is complete."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created (never a table folder)."""
     jvm = spark.sparkContext._jvm

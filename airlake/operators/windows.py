@@ -104,20 +104,9 @@ def rolling_by_zone(
        then dropped.  The result equals one window over each zone's whole
        history, but no task holds more than a block.
 
-    First the largest zone is counted (a partial aggregate, one number back
-    to the driver).  When every zone fits in one block the steps above would
-    find no halo, so the plain window per zone is used directly.
     """
     span = max(short, long)
     kv, kn = _key_cols(zone)
-    largest = (
-        df.groupBy(kv.alias("_kv"), kn.alias("_kn"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.max("_n"))
-        .first()[0]
-    )
-    if largest is None or largest <= rows_per_task:
-        return rolling_by_zone_plain(df, zone, order, value, short, long)
     ts = order[0]
     base = df.withColumn("_b", F.date_trunc(bucket, F.col(ts))).withColumn("_kv", kv).withColumn("_kn", kn)
 

@@ -46,10 +46,11 @@ def objects(spark: SparkSession, source_dir: str, materialize: bool = True) -> d
     }
 
 
-def register(spark: SparkSession, source_dir: str, materialize: bool = True) -> list[str]:
-    """Register the six objects as temporary views under their names."""
+def register(spark: SparkSession, source_dir: str) -> list[str]:
+    """Register the six objects as temporary views under their names.  No
+    rows are computed before a query reads them."""
     names = []
-    for name, df in objects(spark, source_dir, materialize).items():
+    for name, df in objects(spark, source_dir, materialize=False).items():
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
@@ -58,7 +59,7 @@ def register(spark: SparkSession, source_dir: str, materialize: bool = True) ->
 def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered objects and their columns, from the session catalog."""
     rows = []
-    for name in register(spark, source_dir, materialize=False):
+    for name in register(spark, source_dir):
         for i, col in enumerate(spark.catalog.listColumns(name), start=1):
             rows.append((name, i, col.name, name in VIEWS))
     schema = T.StructType(

@@ -9,20 +9,26 @@ differs are rewritten; a rerun with unchanged inputs rewrites nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.operators.tables import path_exists, read_table, replace_days
+from airlake.operators.tables import Staged, path_exists, read_table, replace_days
 from airlake.plans import base
 from airlake.schemas import READING_COLUMNS
 from airlake.session import job_dir, prepare
 
 
 def day_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per day: rows and the sum of two independent row hashes."""
-    row = [F.col(c) for c in columns]
+    """Per day: rows and the sum of two independent row hashes.
+
+    Spark's hashes pass over NULLs, so which columns are NULL is hashed too.
+    Doubles count to six decimals: the last digits of a mean depend on the
+    order in which tasks finish.
+    """
+    double = lambda c: isinstance(df.schema[c].dataType, T.DoubleType)
+    row = [F.round(c, 6) if double(c) else F.col(c) for c in columns]
+    row += [F.col(c).isNull() for c in columns]
     return df.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*row).cast("decimal(38,0)")).alias("h1"),
@@ -48,7 +54,8 @@ def changed_days(new: DataFrame, stored: DataFrame, columns: list[str]) -> list:
 def store_reading(spark: SparkSession, view: DataFrame, path: str) -> list:
     """Bring the stored reading table at ``path`` up to ``view``; returns the
     days rewritten."""
-    view = view.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = Staged(spark, view, "reading")
+    view = staged.df()
     try:
         if path_exists(spark, path):
             stored = read_table(spark, path, view.schema)
@@ -60,7 +67,7 @@ def store_reading(spark: SparkSession, view: DataFrame, path: str) -> list:
             replace_days(spark, part.sortWithinPartitions("zone", "time_utc"), path, days)
         return days
     finally:
-        view.unpersist()
+        staged.drop()
 
 
 def reading_materialize(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:

@@ -47,9 +47,12 @@ def reading_context(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_O
 
 
 def reading_view(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
-    """The main product: 41 columns, ordered by time_utc then device_id."""
+    """The main product: 41 columns, ordered by time_utc then device_id.
+    SQL users find it under the name ``reading`` afterwards."""
     df = base.reading(spark, source_dir, as_of)
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in base.READING_ORDER]).select(*READING_COLUMNS)
+    df = df.orderBy(*[F.col(c).asc_nulls_first() for c in base.READING_ORDER]).select(*READING_COLUMNS)
+    df.createOrReplaceTempView("reading")
+    return df
 
 
 def zone_rolling_co2(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
@@ -107,8 +110,8 @@ def site_day_summary(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_
 def extract_from(
     reading: DataFrame, start: str = EXTRACT_START, end: str = EXTRACT_END, site_like: str = EXTRACT_SITE
 ) -> DataFrame:
-    """Nine columns of the reading view for matching sites over a local-time
-    range, both ends included; the view's statistics are already computed."""
+    """Nine columns of the reading view, or of its context, for matching sites
+    over a local-time range, both ends included."""
     local = F.col("time_europe_london")
     cond = (
         (local >= F.lit(start).cast("timestamp_ntz"))
@@ -119,8 +122,9 @@ def extract_from(
 
 
 def site_extract(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
-    """The researchers' query over the reading view."""
-    return extract_from(base.reading(spark, source_dir, as_of))
+    """The researchers' query.  None of its columns is a statistic of the
+    reading view, so the context rows answer it."""
+    return extract_from(base.context(spark, source_dir, as_of))
 
 
 def reading_preview(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF, n: int = 5) -> DataFrame:

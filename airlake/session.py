@@ -49,15 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/_checkpoints"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(target) and fs.getFileStatus(target).isDirectory())
+
+
 def materialized(df):
     """``df`` computed once and written as Parquet in the shared checkpoint
     folder, with its lineage cut.  Later plans read the saved columns they
     need instead of recomputing the rows, and a lost executor costs a
     re-read, not a recomputation.  (An RDD checkpoint would compute the rows
-    twice and store them without column pruning.)"""
+    twice and store them without column pruning.)  The file system deletes
+    the copy when the application ends."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/frames/{new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
+    saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(saved)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,10 @@ _OPTIONS = {
 }
 
 
+# Spark's CSV writer strips outer white space unless told not to.
+_KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _name_single_file(spark: SparkSession, folder: str, file_name: str) -> str:
     """Give the one CSV part file Spark wrote into ``folder`` (a folder this
     run created) the name ``file_name``."""
@@ -38,12 +42,12 @@ def write_csv_export(spark: SparkSession, df: DataFrame, folder: str, file_name:
     would pull the whole upstream plan into one task); an export holds a
     report's rows, not a table.
     """
-    df.repartition(1).write.mode("errorifexists").options(**_OPTIONS, nullValue="", emptyValue='""').csv(folder)
+    df.repartition(1).write.mode("errorifexists").options(**_OPTIONS, **_KEEP_SPACE, nullValue="", emptyValue='""').csv(folder)
     if file_name:
         _name_single_file(spark, folder, file_name)
     # Read back: an unquoted empty field is NULL, a quoted one ("") is ''.
     return (
         spark.read.schema(df.schema)
-        .options(**_OPTIONS, nullValue="\u0000", emptyValue="", pathGlobFilter="*.csv")
+        .options(**_OPTIONS, **_KEEP_SPACE, nullValue="\u0000", emptyValue="", pathGlobFilter="*.csv")
         .csv(folder)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.schemas import INPUTS
+from airlake.session import is_folder
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -17,19 +18,9 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(source_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the files give fewer scan tasks than
-    there are cores (a few large files with one row group each); with many
-    files this is a no-op and adds no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The delivered messages, the largest input, spread over the cores."""
-    return spread(read_input(spark, source_dir, "sensor_messages"))
+    """The delivered messages, the largest input."""
+    return read_input(spark, source_dir, "sensor_messages")
 
 
 def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,14 +35,14 @@ def read_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "deployment_sheet")
 
 
-def stream_input(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read an input table as a file stream.
+def stream_input(spark: SparkSession, source_dir: str, name: str, max_files: int = 100) -> DataFrame:
+    """Read an input table as a file stream, up to ``max_files`` at a time.
 
-    The stream watches ``source_dir`` for Parquet files named like the table,
-    so new files landing there (``name.parquet``, ``name-0001.parquet`` ...)
-    are picked up in order of arrival.
+    A table stored as a folder of part files is watched itself.  Otherwise the
+    stream watches ``source_dir`` for files named like the table
+    (``name.parquet``, ``name-0001.parquet`` ...).
     """
-    reader = spark.readStream.schema(INPUTS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir.rstrip("/"))
+    reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, table_path(source_dir, name)):
+        return reader.parquet(table_path(source_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir.rstrip("/"))

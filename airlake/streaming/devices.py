@@ -23,7 +23,7 @@ def device_sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = job_dir(spark, "device_sync_stream", source_dir)
     path = f"{folder}/device"
     checkpoint = stream_checkpoint(spark, "device_sync_stream", folder)
-    stream = tables.stream_input(spark, source_dir, "device_snapshots", max_files=1)
+    stream = tables.stream_input(spark, source_dir, "device_snapshots")
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: merge_devices(spark, df, path))
         .option("checkpointLocation", checkpoint)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.functions import window_key
-from airlake.operators.tables import Staged, overwrite_partitions, read_or_empty, write_table
+from airlake.operators.tables import Staged, read_or_empty, write_table
 from airlake.plans.history import SensorTables
 from airlake.session import job_dir, prepare, stream_checkpoint
 from airlake.sources import archive, tables
@@ -70,11 +69,7 @@ def apply_response_batch(spark: SparkSession, store: SensorTables, batch: DataFr
         store.archive(to_archive)
         _merge_ledger(spark, f"{store.folder}/archived", to_archive)
 
-        env = src_history.with_envelope(batch)
-        rejected = env.filter(~F.col("usable")).select(
-            "response_id", "workspace_id", "window_start", "fetched_at", window_key("window_start").alias("window_key")
-        )
-        overwrite_partitions(rejected, f"{store.folder}/rejected", ["window_key"])
+        store.report_rejected(batch)
 
         latest = src_history.latest_usable(batch)
         newer = _newer_than(latest, read_or_empty(spark, f"{store.folder}/applied", LEDGER))
@@ -90,7 +85,7 @@ def apply_response_batch(spark: SparkSession, store: SensorTables, batch: DataFr
 
 def run_response_stream(spark: SparkSession, source_dir: str, store: SensorTables, checkpoint: str) -> None:
     """Process every response file present in ``source_dir`` and stop."""
-    stream = tables.stream_input(spark, source_dir, "history_responses", max_files=1)
+    stream = tables.stream_input(spark, source_dir, "history_responses")
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: apply_response_batch(spark, store, df))
         .option("checkpointLocation", checkpoint)

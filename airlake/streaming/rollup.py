@@ -53,7 +53,7 @@ def minute_rollup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = job_dir(spark, "minute_rollup_stream", source_dir)
     rollup_path, clean_path = f"{folder}/rollup", f"{folder}/clean"
     checkpoint = stream_checkpoint(spark, "minute_rollup_stream", folder)
-    stream = tables.stream_input(spark, source_dir, "sensor_messages", max_files=1)
+    stream = tables.stream_input(spark, source_dir, "sensor_messages")
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: merge_minutes(spark, df, rollup_path, clean_path))
         .option("checkpointLocation", checkpoint)
