@@ -218,60 +218,69 @@ def zone_hour_summary(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS
 # Indoor CO2 level above which ventilation guidance asks for action, in ppm.
 CO2_LIMIT = 1000.0
 
+# Silence longer than this ends a run of high readings: nobody knows what the
+# air was like in between.
+RUN_GAP_MINUTES = 30
+
 
 def co2_exceedance_minutes(
     spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF, limit: float = CO2_LIMIT
 ) -> DataFrame:
     """Per site and London day: the minutes with readings, those whose
-    highest CO2 is above ``limit``, and the longest run of consecutive
-    readings minutes above it (its length, first and last minute).
-
-    A run counts the site's observed minutes in time order; a minute below
-    or at the limit ends it, a minute without readings does not.  The first
-    aggregate leaves at most one row per site and minute (1,500 a day), so
-    the windows that number the runs work on bounded groups however many
-    sensors a site has.
+    highest CO2 is above ``limit``, the time spent above it, and the longest
+    run above it (its length in elapsed minutes, first and last minute).
+
+    Sensors report every few minutes, so time is counted from the first to the
+    last high reading of a run, not by readings; see :func:`exceedance_runs`.
+    The first aggregate leaves at most one row per site and minute (1,500 a
+    day), so the windows that number the runs work on bounded groups however
+    many sensors a site has.
     """
     ctx = base.context(spark, source_dir, as_of).filter(F.col("site").isNotNull())
     return exceedance_runs(ctx.withColumn("day", local_day(F.col("time_utc"))), ["site", "day"], limit)
 
 
-def exceedance_runs(df: DataFrame, keys: list[str], limit: float, value: str = "co2") -> DataFrame:
+def exceedance_runs(
+    df: DataFrame, keys: list[str], limit: float, value: str = "co2", gap_minutes: int = RUN_GAP_MINUTES
+) -> DataFrame:
     """Per ``keys`` group of ``df`` (rows with ``time_utc`` and ``value``):
     minutes with rows, minutes whose highest ``value`` is above ``limit``,
-    and the longest run of consecutive observed minutes above it (ties go
-    to the earliest run).
+    elapsed minutes above it, and the longest run above it (ties go to the
+    earliest run).
 
-    Minutes are numbered twice, in the group and in the group's minutes on
-    the same side of the limit; the difference is constant along a run.
-    Every run, above or not, becomes one row, and one more aggregate gives
-    all the figures, so the minutes are computed once and nothing is joined.
+    A run goes on until a minute at or below the limit, one without a value,
+    or more than ``gap_minutes`` of silence.  It lasts from its first minute
+    to the end of its last one, both included.
     """
-    minutes = (
-        df.groupBy(*keys, F.col("time_utc").alias("minute"))
-        .agg(F.max(value).alias("_max"))
-        .withColumn("above", F.col("_max") > F.lit(limit))
+    minutes = df.groupBy(*keys, F.col("time_utc").alias("minute")).agg(
+        F.coalesce(F.max(value) > F.lit(limit), F.lit(False)).alias("above")
     )
-    group = Window.partitionBy(*keys).orderBy("minute")
-    side = Window.partitionBy(*keys, "above").orderBy("minute")
-    numbered = minutes.withColumn("run", F.row_number().over(group) - F.row_number().over(side))
+    order = Window.partitionBy(*keys).orderBy("minute")
+    silent = F.unix_seconds("minute") - F.unix_seconds(F.lag("minute").over(order)) > gap_minutes * 60
+    begins = silent | (F.col("above") != F.lag("above").over(order))
+    numbered = minutes.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+    numbered = numbered.withColumn("run", F.sum("begins").over(order))
     runs = numbered.groupBy(*keys, "above", "run").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("minute").alias("first"),
         F.max("minute").alias("last"),
     )
-    # Longest first, then earliest: the greatest (n, -start) among runs above.
-    rank = F.struct(F.col("n"), -F.unix_micros(F.col("first")))
-    longest = F.max(F.when(F.col("above"), F.struct(rank.alias("rank"), "n", "first", "last")))
+    elapsed = F.floor((F.unix_seconds("last") - F.unix_seconds("first")) / 60) + 1
+    runs = runs.withColumn("elapsed", F.when(F.col("above"), elapsed))
+    # Longest first, then earliest: the greatest (elapsed, -start) among runs above.
+    rank = F.struct(F.col("elapsed"), -F.unix_micros(F.col("first")))
+    longest = F.max(F.when(F.col("above"), F.struct(rank.alias("rank"), "elapsed", "first", "last")))
     return runs.groupBy(*keys).agg(
         F.sum("n").alias("n_minutes"),
         F.coalesce(F.sum(F.when(F.col("above"), F.col("n"))), F.lit(0)).alias("n_minutes_above"),
+        F.coalesce(F.sum("elapsed"), F.lit(0)).alias("elapsed_minutes_above"),
         longest.alias("longest"),
     ).select(
         *keys,
         "n_minutes",
         "n_minutes_above",
-        F.coalesce(F.col("longest.n"), F.lit(0)).cast("long").alias("longest_run_minutes"),
+        "elapsed_minutes_above",
+        F.coalesce(F.col("longest.elapsed"), F.lit(0)).cast("long").alias("longest_run_minutes"),
         F.col("longest.first").alias("longest_run_start"),
         F.col("longest.last").alias("longest_run_end"),
     )

@@ -9,7 +9,7 @@ from airlake.plans.reading import exceedance_runs
 T0 = dt.datetime(2021, 10, 1, 9, 0)
 
 
-def brute_force_runs(rows, limit):
+def brute_force_runs(rows, limit, gap=30):
     """Longest run per site by walking each site's minutes in order."""
     by_site = {}
     for site, minute, co2 in rows:
@@ -21,18 +21,19 @@ def brute_force_runs(rows, limit):
             top[minute] = co2 if prev is None else max(co2, prev)
     out = {}
     for site, top in by_site.items():
-        best, cur = (0, None, None), None
-        above_count = 0
+        best, runs, last = (0, None, None), [], None
         for minute in sorted(top):
             above = top[minute] is not None and top[minute] > limit
-            if above:
-                above_count += 1
-                cur = (cur[0] + 1, cur[1], minute) if cur else (1, minute, minute)
-                if cur[0] > best[0]:
-                    best = cur
-            else:
-                cur = None
-        out[site] = (len(top), above_count, *best)
+            if above and last and last[1] and minute - last[0] <= dt.timedelta(minutes=gap):
+                runs[-1].append(minute)
+            elif above:
+                runs.append([minute])
+            last = (minute, above)
+        lengths = [int((run[-1] - run[0]).total_seconds()) // 60 + 1 for run in runs]
+        for length, run in zip(lengths, runs):
+            if length > best[0]:
+                best = (length, run[0], run[-1])
+        out[site] = (len(top), sum(map(len, runs)), sum(lengths), *best)
     return out
 
 
@@ -55,14 +56,17 @@ def test_exceedance_runs_small_cases(spark):
         # site B: two runs of equal length, the earlier one wins
         ("B", m(0), 2000.0), ("B", m(1), 2000.0), ("B", m(2), 10.0),
         ("B", m(3), 2000.0), ("B", m(4), 2000.0),
+        # half an hour of silence does not end a run, a minute more does
+        ("D", m(0), 2000.0), ("D", m(30), 2000.0), ("D", m(61), 2000.0),
         # site C never goes above
         ("C", m(0), 400.0), ("C", m(0), 400.0),
     ]
     df = spark.createDataFrame(rows, "site string, time_utc timestamp, co2 double")
     got = {r["site"]: tuple(r)[1:] for r in exceedance_runs(df, ["site"], 1000.0).collect()}
-    assert got["A"] == (8, 6, 3, m(0), m(11))
-    assert got["B"] == (5, 4, 2, m(0), m(1))
-    assert got["C"] == (1, 0, 0, None, None)
+    assert got["A"] == (8, 6, 15, 12, m(0), m(11))
+    assert got["B"] == (5, 4, 4, 2, m(0), m(1))
+    assert got["C"] == (1, 0, 0, 0, None, None)
+    assert got["D"] == (3, 3, 32, 31, m(0), m(30))
     assert got == brute_force_runs(rows, 1000.0)
 
 
@@ -70,7 +74,7 @@ def test_exceedance_runs_against_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for site in ["A", "B", "C", "D"]:
-        for k in rng.sample(range(600), 300):
+        for k in rng.sample(range(3000), 300):
             for _ in range(rng.randint(1, 3)):
                 co2 = None if rng.random() < 0.02 else rng.choice([400.0, 999.0, 1000.0, 1001.0, 1800.0])
                 rows.append((site, T0 + dt.timedelta(minutes=k), co2))
