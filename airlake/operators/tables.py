@@ -4,6 +4,8 @@ time series.  Replacing rows works by rewriting whole day partitions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from pyspark.sql import types as T
 from airlake.operators.validate import enforce
 from airlake.session import lake_root, new_run_id
 
+COMPLETE = "_COMPLETE"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -86,6 +90,42 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, days: list, day_
         df.unpersist()
 
 
+def current_copy(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest complete copy of the table that
+    :func:`switch_table` keeps at ``path``, or None before the first."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    finished = []
+    for slot in ("a", "b"):
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}/{COMPLETE}")
+        fs = done.getFileSystem(conf)
+        if fs.exists(done):
+            finished.append((fs.getFileStatus(done).getModificationTime(), f"{path}/{slot}"))
+    return max(finished)[1] if finished else None
+
+
+def switch_table(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> None:
+    """Replace the whole table at ``path`` so that a stop at any point leaves
+    either the old rows or the new ones.
+
+    Two folders take turns.  The rows go to the one not in use, ``check`` may
+    refuse them there by raising, and a marker then makes it the current one.
+    ``df`` may read the table that it replaces.
+    """
+    spark = df.sparkSession
+    target = f"{path}/b" if current_copy(spark, path) == f"{path}/a" else f"{path}/a"
+    df.write.mode("overwrite").parquet(target)
+    if check:
+        check(spark.read.schema(df.schema).parquet(target))
+    mark(spark, f"{target}/{COMPLETE}")
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`switch_table` keeps at ``path``; empty before its
+    first complete write."""
+    copy = current_copy(spark, path)
+    return read_table(spark, copy, schema) if copy else spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from airlake.functions import local_day, try_parse_instant
 from airlake.operators import joins
 from airlake.operators.devices import device_breaches, device_versions, latest_devices
-from airlake.operators.tables import Staged, read_or_empty, read_table, validated_write
+from airlake.operators.tables import read_current, switch_table
+from airlake.operators.validate import enforce
 from airlake.plans import base
 from airlake.schemas import DEVICE_COLUMNS
 from airlake.session import job_dir, prepare
@@ -42,19 +43,19 @@ def merge_devices(spark: SparkSession, snapshots: DataFrame, table_path: str) ->
     snapshot listing them, none deleted.  The stored rows keep the version
     (fetched_at, snapshot_id) that produced them, so snapshots may arrive in
     any order and applying one twice changes nothing.  The merged table is
-    checked (not-null, unique serial number and name) and written from a
-    staged copy, never from itself.  An empty device list changes nothing.
+    written beside the current one, checked there (not-null, unique serial
+    number and name) and then takes its place.  An empty device list changes
+    nothing.
     """
     listed = device_source.listed_devices(snapshots)
     incoming = device_versions(listed)
-    current = read_or_empty(spark, table_path, DEVICE_STORED)
-    merged = latest_devices(current.unionByName(incoming))
-    staged = Staged(spark, merged, "device")
-    try:
-        validated_write(staged.df(), lambda df: device_breaches(df.drop("version")), "device", table_path)
-    finally:
-        staged.drop()
-    return read_table(spark, table_path, DEVICE_STORED)
+    current = read_current(spark, table_path, DEVICE_STORED)
+    switch_table(latest_devices(current.unionByName(incoming)), table_path, _check_devices)
+    return read_current(spark, table_path, DEVICE_STORED)
+
+
+def _check_devices(stored: DataFrame) -> None:
+    enforce(device_breaches(stored.drop("version")), "device")
 
 
 def device_sync(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def device_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'device_sync', source_dir)}/device"
     snapshots = tables.read_snapshots(spark, source_dir)
     fresh = latest_devices(device_versions(device_source.listed_devices(snapshots)))
-    validated_write(fresh, lambda df: device_breaches(df.drop("version")), "device", path)
-    return read_table(spark, path, DEVICE_STORED).select(*DEVICE_COLUMNS)
+    switch_table(fresh, path, _check_devices)
+    return read_current(spark, path, DEVICE_STORED).select(*DEVICE_COLUMNS)
 
 
 def device_validation(spark: SparkSession, source_dir: str) -> DataFrame:

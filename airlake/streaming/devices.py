@@ -8,7 +8,7 @@ from airlake.plans.devices import merge_devices
 from airlake.schemas import DEVICE_COLUMNS
 from airlake.session import job_dir, prepare, stream_checkpoint
 from airlake.sources import tables
-from airlake.operators.tables import read_or_empty
+from airlake.operators.tables import read_current
 from airlake.plans.devices import DEVICE_STORED
 
 
@@ -31,4 +31,4 @@ def device_sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, path, DEVICE_STORED).select(*DEVICE_COLUMNS)
+    return read_current(spark, path, DEVICE_STORED).select(*DEVICE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.operators.tables import Staged, read_or_empty, write_table
+from airlake.operators.tables import read_current, switch_table
 from airlake.plans.history import SensorTables
 from airlake.session import job_dir, prepare, stream_checkpoint
 from airlake.sources import archive, tables
@@ -46,18 +46,14 @@ def _newer_than(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _merge_ledger(spark: SparkSession, path: str, applied: DataFrame) -> None:
-    current = read_or_empty(spark, path, LEDGER)
+    current = read_current(spark, path, LEDGER)
     merged = (
         current.unionByName(applied.select(*LEDGER.fieldNames()))
         .groupBy("workspace_id", "window_start")
         .agg(F.max(F.struct("fetched_at", "response_id")).alias("v"))
         .select("workspace_id", "window_start", "v.fetched_at", "v.response_id")
     )
-    staged = Staged(spark, merged, "ledger")
-    try:
-        write_table(staged.df(), path)
-    finally:
-        staged.drop()
+    switch_table(merged, path)
 
 
 def apply_response_batch(spark: SparkSession, store: SensorTables, batch: DataFrame) -> None:
@@ -65,14 +61,14 @@ def apply_response_batch(spark: SparkSession, store: SensorTables, batch: DataFr
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fetched = archive.latest_fetches(batch)
-        to_archive = _newer_than(fetched, read_or_empty(spark, f"{store.folder}/archived", LEDGER))
+        to_archive = _newer_than(fetched, read_current(spark, f"{store.folder}/archived", LEDGER))
         store.archive(to_archive)
         _merge_ledger(spark, f"{store.folder}/archived", to_archive)
 
         store.report_rejected(batch)
 
         latest = src_history.latest_usable(batch)
-        newer = _newer_than(latest, read_or_empty(spark, f"{store.folder}/applied", LEDGER))
+        newer = _newer_than(latest, read_current(spark, f"{store.folder}/applied", LEDGER))
         newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.apply(newer)
