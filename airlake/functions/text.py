@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # 8-4-4-4-12 hexadecimal digits.
 UUID_ANY_CASE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
@@ -54,3 +55,14 @@ def to_number(text, name: str) -> Column:
         text.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text)),
     ).otherwise(value)
+
+
+def parse_document(text: Column, schema: T.DataType) -> Column:
+    """The JSON document in ``text``, or NULL unless the text holds that one
+    document and nothing more.
+
+    Spark's parser stops after the first document; as the only element of an
+    array, whatever follows it breaks the array or adds an element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))

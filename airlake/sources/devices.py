@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions import parse_instant
+from airlake.functions.text import parse_document
 from airlake.schemas import DEVICE_BODY, DEVICE_OBJECT
 
 
@@ -13,7 +14,7 @@ def listed_devices(snapshots: DataFrame) -> DataFrame:
     """Every device object of every snapshot whose body holds
     ``data.allDevices``, with the object's JSON text in ``object`` and its
     fields parsed into ``obj``."""
-    doc = F.from_json("body", DEVICE_BODY)
+    doc = parse_document(F.col("body"), DEVICE_BODY)
     usable = snapshots.withColumn("doc", doc).filter(F.col("doc.data.allDevices").isNotNull())
     return usable.select(
         "snapshot_id",
