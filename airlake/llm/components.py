@@ -27,7 +27,18 @@ def _towards_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
         moved = near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select(F.col("node").alias("a"), F.col("least").alias("b"))
         )
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return moved.where(F.col("a") != F.col("b"))
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether each component is a star around its smallest node.
+
+    ``edges`` run from ``a`` down to ``b``, without repeats; they form stars
+    if no node with an edge downwards has another edge.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down")).union(edges.select("b", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
+    return not ends.where((F.col("down") > 0) & (F.col("n") > 1)).agg(F.count("*")).first()[0]
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -47,12 +58,6 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialized(edges.distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = state
-        edges = materialized(_towards_smallest(_towards_smallest(edges, upwards=True), upwards=False))
+    while not _stars(edges):
+        edges = materialized(_towards_smallest(_towards_smallest(edges, upwards=True), upwards=False).distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
