@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 LAKE_CONF = "spark.airlake.lake.dir"
 
+_saved_at = WeakKeyDictionary()  # folders that materialized() wrote, by the frame that reads them
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
@@ -67,7 +70,18 @@ def materialized(df):
     df.write.mode("errorifexists").parquet(path)
     saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(saved)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _saved_at[copy] = path
+    return copy
+
+
+def discard(*copies) -> None:
+    """Delete what :func:`materialized` wrote for these frames, before the
+    application ends.  Nothing that is still to be computed may read them."""
+    for copy in copies:
+        spark = copy.sparkSession
+        saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_saved_at.pop(copy))
+        saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(saved, True)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, table_folder: str) -> str:
