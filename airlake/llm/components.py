@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.session import materialized
+from airlake.session import discard, materialized
 
 
 def _towards_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
@@ -59,5 +59,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialized(edges.distinct())
     while not _stars(edges):
-        edges = materialized(_towards_smallest(_towards_smallest(edges, upwards=True), upwards=False).distinct())
+        before = edges
+        edges = materialized(_towards_smallest(_towards_smallest(before, upwards=True), upwards=False).distinct())
+        discard(before)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
