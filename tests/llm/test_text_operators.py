@@ -143,6 +143,24 @@ def test_packed_pieces_give_back_every_document(docs, rows, nothing):
     assert packing.pack(nothing, tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
+def test_sequences_follow_the_order_of_a_table_in_several_files(spark, tmp_path):
+    import corpus_pipeline
+
+    path = str(tmp_path / "documents.parquet")  # later files are larger, so Spark reads them first
+    rows = [(7 * i % 600, "".join(f" w{i * k % 997}" for k in range(1, 20 + i))) for i in range(600)]
+    place = {doc_id: i for i, (doc_id, _) in enumerate(rows)}
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i long, doc_id long, text string").repartitionByRange(
+        12, "i"
+    ).sortWithinPartitions("i").drop("i").write.parquet(path)
+    packed = corpus_pipeline.sequences(spark, spark.read.parquet(path), "").collect()
+    assert {r.doc_id for r in packed} == set(place)
+    tokens = defaultdict(list)
+    for r in packed:
+        tokens[r.sequence_id] += [place[r.doc_id]] * r.length
+    means = [sum(tokens[s]) / len(tokens[s]) for s in sorted(tokens)]
+    assert len(means) > 100 and means == sorted(means)
+
+
 def test_token_counts_equal_the_library_and_are_cached(docs, rows, nothing, tmp_path):
     from tokenizers import Tokenizer
 
