@@ -3,7 +3,9 @@
 A polynomial hash of every prefix of a text answers, by subtraction, whether
 any two spans are equal, and a binary search over lengths finds how far two
 texts agree.  A fingerprint keeps a few of these hashes, from the start and
-from the end, so that the same search works on fingerprints alone.
+from the end, so that the same search works on fingerprints alone.  It also
+keeps the prefix hashes at places that the text around them picks, so that
+passages between two differences, or moved ones, are found as well.
 """
 
 from __future__ import annotations
@@ -23,7 +25,13 @@ from airlake.llm.tables import read_table, slices
 MODULI = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
 GRID = 32
+#: Inner spans start where the hash of the next ``WINDOW`` code points ends in
+#: zero bits: at least ``LEAST_LEVEL``, and so many that ``CUTS`` places are left.
+WINDOW, LEAST_LEVEL, CUTS = 12, 5, 256
 
+CUT = np.dtype([("level", "u1"), ("prefix", ">u4"), ("place", ">u4")])
+
+_INVERSE = pow(BASES[0], -1, MODULI[0])
 _powers: list[np.ndarray] = [np.ones(1, dtype=np.uint64) for _ in MODULI]
 _inverses: list[np.ndarray] = [np.ones(1, dtype=np.uint64) for _ in MODULI]
 
@@ -83,29 +91,76 @@ def _step(n: int) -> int:
     return 1 << max(0, (-(-n // GRID) - 1).bit_length())
 
 
+def _cuts(hashes: PrefixHashes) -> str:
+    """The level from which on all cuts are listed, then the cuts, in hexadecimal."""
+    modulus, sums = np.uint64(MODULI[0]), hashes.sums[0]
+    starts = np.arange(1, max(1, hashes.n - WINDOW + 1))
+    windows = (sums[starts + WINDOW] - sums[starts]) % modulus * _inverses[0][starts] % modulus if len(starts) else sums[:0]
+    picked = np.flatnonzero(windows & np.uint64((1 << LEAST_LEVEL) - 1) == 0)
+    bits = windows[picked] | np.uint64(1 << 31)
+    levels = np.log2(bits & (~bits + np.uint64(1))).astype(np.int64)  # zero bits at the end
+    level = LEAST_LEVEL if len(levels) <= CUTS else int(np.sort(levels)[-CUTS - 1]) + 1
+    kept = levels >= level
+    at = starts[picked[kept]]
+    cuts = np.empty(len(at), dtype=CUT)
+    cuts["level"], cuts["prefix"], cuts["place"] = levels[kept], sums[at] % modulus, at
+    return f"{level:02x}{cuts.tobytes().hex()}"
+
+
 def fingerprint(codes: np.ndarray) -> str:
-    """Length, hash of the whole, and 16 bits each of the hashes of growing
-    prefixes and suffixes, in hexadecimal."""
+    """Length, hash of the whole, 16 bits each of the hashes of growing
+    prefixes and suffixes, and the inner cuts, in hexadecimal."""
     hashes, n, step = PrefixHashes(codes), len(codes), _step(len(codes))
     ends = np.arange(step, n + 1, step)
     short = lambda spans: "".join(f"{h & 0xFFFF:04x}" for h in (spans ^ spans >> np.uint64(31)).tolist())
     whole = int(hashes.span(0, n)[0])
     zeros = np.zeros_like(ends)
-    return f"{n:x}.{whole:016x}.{short(hashes.span(zeros, ends))}.{short(hashes.span(n - ends, zeros + n))}"
+    return f"{n:x}.{whole:016x}.{short(hashes.span(zeros, ends))}.{short(hashes.span(n - ends, zeros + n))}.{_cuts(hashes)}"
+
+
+def _inner_spans(n: int, whole: int, cuts: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key (length and hash) of each span between cuts that reaches into the
+    part from ``start`` to ``end``, and how much of it lies there."""
+    _inverses[0] = _grow(_inverses[0], _INVERSE, MODULI[0], n)
+    places = np.concatenate([[0], cuts["place"], [n]]).astype(np.int64)
+    prefixes = np.concatenate([[0], cuts["prefix"], [whole >> 31]]).astype(np.uint64)
+    a, b, modulus = places[:-1], places[1:], np.uint64(MODULI[0])
+    hashes = (prefixes[1:] + modulus - prefixes[:-1]) % modulus * _inverses[0][a] % modulus
+    inside = np.minimum(b, end) - np.maximum(a, start)
+    reach = inside > 0
+    return ((b - a).astype(np.uint64) << np.uint64(31) | hashes)[reach], inside[reach]
+
+
+def _shared(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> int:
+    """Length of the spans that both have, repeated ones paired in turn."""
+    total = 0
+    for key in set(one[0].tolist()) & set(other[0].tolist()):
+        mine, theirs = (inside[keys == key].tolist() for keys, inside in (one, other))
+        total += sum(map(min, mine, theirs))
+    return total
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of the longer text that its start and end have in common with
-    the other text, from 0 to 1, as far as the two fingerprints tell."""
+    """The share of the longer text that it has in common with the other one,
+    from 0 to 1, as far as the two fingerprints tell: their start, their end,
+    and equal spans between, wherever these stand."""
     if one == other:
         return 1.0
-    (n, _, *ones), (m, _, *others) = one.split("."), other.split(".")
+    (n, whole, *ones, cuts), (m, other_whole, *others, other_cuts) = one.split("."), other.split(".")
     n, m = int(n, 16), int(m, 16)
     step = max(_step(n), _step(m))
-    common = 0
+    ends = []
     for a, b in zip(ones, others):
         at = lambda s, length, k: s[4 * (k * step // _step(length) - 1) :][:4]
-        common += step * _last_true(lambda k: at(a, n, k) == at(b, m, k), min(n, m) // step)
+        ends.append(step * _last_true(lambda k: at(a, n, k) == at(b, m, k), min(n, m) // step))
+    common = sum(ends)
+    if common < min(n, m):
+        level = max(int(cuts[:2], 16), int(other_cuts[:2], 16))
+        spans = []
+        for length, hash_, text in ((n, whole, cuts), (m, other_whole, other_cuts)):
+            listed = np.frombuffer(bytes.fromhex(text[2:]), dtype=CUT)
+            spans.append(_inner_spans(length, int(hash_, 16), listed[listed["level"] >= level], ends[0], length - ends[1]))
+        common += _shared(*spans)
     return min(common, min(n, m)) / max(n, m)
 
 

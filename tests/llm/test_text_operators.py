@@ -207,6 +207,20 @@ def test_common_extensions_and_next_documents(docs, nothing):
     assert fingerprints.in_order_with_next(nothing, 4).count() == 0
 
 
+def test_likeness_counts_what_lies_between_differences():
+    draw = random.Random(4)
+    passage = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    of = lambda text: fingerprints.fingerprint(fingerprints.codes_of(text))
+    for n in (400, 5000, 60000):
+        one, two = passage(n), passage(n)
+        text = of(one + two)
+        assert fingerprints.likeness(text, of("x" + one + "y" + two + "z")) > 0.75
+        assert fingerprints.likeness(text, of(two + one)) > 0.75
+        assert 0.3 < fingerprints.likeness(text, of(passage(n // 2) + two + passage(n // 2))) <= 0.5
+        assert fingerprints.likeness(text, of(passage(2 * n))) < 0.05
+    assert fingerprints.likeness(of(""), of("a")) == 0
+
+
 def test_languages_of_held_out_documents(spark, nothing):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     out = language_id.held_out(docs.doc_id)
