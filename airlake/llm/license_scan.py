@@ -1,17 +1,21 @@
 """Finding licence texts and notices in documents.
 
-The licence templates' words form one suffix automaton.  A document's words
-stream through it, which tells at every word how long a run ending there also
-stands in some template.  Long runs are then chained, in order, into the span
-of the template that the document covers; so notices with changed names, left
-out sentences or other punctuation are still found.
+Phrases that name a licence form a suffix automaton, through which a
+document's words stream.  Whole licences and notices are found by the runs of
+words that a document shares with them: these are aligned, in order, into the
+span of the template that the document covers; so texts with changed names,
+left out sentences or other punctuation are still found.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from importlib.resources import files
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +30,9 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Standard notices and openings of public licences, with labels of their own.
+#: Whole licences, and standard notices and openings with labels of their own.
 TEMPLATES = {
+    **{f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files("airlake.llm").joinpath("licenses").iterdir(), key=lambda f: f.name)},
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
@@ -49,24 +54,22 @@ class TemplateAutomaton:
     """A suffix automaton over several word sequences.
 
     State 0 stands for the empty run.  ``step`` holds each state's successors
-    by word, ``link`` the state of its longest shorter context, ``length`` its
-    longest run and ``place`` one (template, end) at which its runs stand.
+    by word, ``link`` the state of its longest shorter context and ``length``
+    its longest run.
     """
 
     def __init__(self, templates: list[list[bytes]]):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.place: list[tuple[int, int]] = [(-1, 0)]
-        for t, words in enumerate(templates):
+        for words in templates:
             last = 0
-            for end, word in enumerate(words, 1):
-                last = self._extend(last, word, (t, end))
+            for word in words:
+                last = self._extend(last, word)
 
-    def _add(self, step: dict[bytes, int], length: int, link: int, place: tuple[int, int]) -> int:
+    def _add(self, step: dict[bytes, int], length: int, link: int) -> int:
         self.step.append(step)
         self.length.append(length)
         self.link.append(link)
-        self.place.append(place)
         return len(self.step) - 1
 
     def _split(self, state: int, word: bytes, to: int) -> int:
@@ -75,17 +78,17 @@ class TemplateAutomaton:
         length = self.length[state] + 1
         if self.length[to] == length:
             return to
-        part = self._add(dict(self.step[to]), length, self.link[to], self.place[to])
+        part = self._add(dict(self.step[to]), length, self.link[to])
         self.link[to] = part
         while state >= 0 and self.step[state].get(word) == to:
             self.step[state][word] = part
             state = self.link[state]
         return part
 
-    def _extend(self, last: int, word: bytes, place: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: bytes) -> int:
         if word in self.step[last]:  # an earlier template has this run
             return self._split(last, word, self.step[last][word])
-        new = self._add({}, self.length[last] + 1, 0, place)
+        new = self._add({}, self.length[last] + 1, 0)
         while last >= 0 and word not in self.step[last]:
             self.step[last][word] = new
             last = self.link[last]
@@ -113,12 +116,21 @@ class TemplateAutomaton:
 class LicenseScanner:
     """Phrases and template spans in a text's words."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str], min_run: int, min_cover: float):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], min_run: int, min_cover: float, min_part: int):
         self.labels = [*phrases.values(), *templates]
         texts = [words_of(t.encode()) for t in [*phrases, *templates.values()]]
-        self.automaton = TemplateAutomaton(texts)
+        self.automaton = TemplateAutomaton(texts[: len(phrases)])
         self.n_phrases, self.sizes = len(phrases), [len(t) for t in texts]
-        self.min_run, self.min_cover = min_run, min_cover
+        self.min_run, self.min_cover, self.min_part = min_run, min_cover, min_part
+        self.numbers = {w: i for i, w in enumerate(sorted({w for t in texts[len(phrases) :] for w in t}), 1)}
+        self.matchers: dict[int, SequenceMatcher] = {}
+        self.holders: dict[int, set[int]] = {}  # templates by run
+        for t in range(len(phrases), len(texts)):
+            runs = self._runs(texts[t]).tolist()
+            self.matchers[t] = SequenceMatcher(None, (), runs, autojunk=False)
+            for run in runs:
+                self.holders.setdefault(run, set()).add(t)
+        self.known = np.array(sorted(self.holders), dtype=np.uint64)
         self.phrase_at: dict[int, list[int]] = {}
         ends = {}
         for p, words in enumerate(texts[: self.n_phrases]):
@@ -134,45 +146,79 @@ class LicenseScanner:
             if found:
                 self.phrase_at[state] = found
 
+    def _runs(self, words: list[bytes]) -> np.ndarray:
+        """A hash of the ``min_run`` words from each word on."""
+        get = self.numbers.get
+        numbers = np.array([get(w, 0) for w in words], dtype=np.uint64)
+        runs = np.zeros(max(0, len(words) - self.min_run + 1), dtype=np.uint64)
+        for k in range(self.min_run):
+            runs = runs * np.uint64(0x9E3779B97F4A7C15) + numbers[k : k + len(runs)]
+        return runs
+
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, float]]]:
-        """Places (phrase, first word), and chained spans (template, first
-        word, end, covered share) that reach ``min_cover``."""
-        places, blocks, last = [], [], None
+        """Places (phrase, first word), and spans (template, first word, end,
+        covered share)."""
+        places = []
         for end, size, state in self.automaton.runs(words):
             for p in self.phrase_at.get(state, ()):
                 if size >= self.sizes[p]:
                     places.append((p, end - self.sizes[p]))
-            if last and end - size > last[0] - last[1]:  # the run before could not grow
-                blocks.append(last)
-            last = (end, size, state)
-        blocks += [last] if last else []
-        return places, self._chain([b for b in blocks if b[1] >= self.min_run])
-
-    def _chain(self, blocks: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
-        """Runs of one template that follow each other there and in the text,
-        no further apart in the text than the template is long."""
-        spans = []
-        open_: dict[int, list[int]] = {}  # template: first word, end in text, end in template, words covered
-
-        def close(t: int) -> None:
-            first, end, _, covered = open_.pop(t)
-            if covered >= self.min_cover * self.sizes[t]:
-                spans.append((t, first, end, min(1.0, covered / self.sizes[t])))
-
-        for end, size, state in blocks:
-            t, at = self.automaton.place[state]
-            if t < self.n_phrases:
+        runs = self._runs(words)
+        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
+        hits = runs[self.known[at] == runs].tolist() if len(self.known) else []
+        found = []
+        listed = runs.tolist() if hits else []
+        for t, n in Counter(t for run in hits for t in self.holders[run]).items():
+            if n * self.min_run >= min(self.min_part, self.min_cover * self.sizes[t]):
+                found += self._align(t, listed, 0, len(listed))
+        spans: list[tuple[int, int, int, int]] = []  # where templates share a text, the one that covers most of it counts
+        for t, first, end, covered in sorted(found, key=lambda s: (-s[3], self.sizes[s[0]], s)):
+            if all(2 * (min(end, e) - max(first, f)) <= end - first for _, f, e, _ in spans):
+                spans.append((t, first, end, covered))
+        return places, sorted(((t, a, b, c / self.sizes[t]) for t, a, b, c in spans), key=lambda s: s[1:3])
+
+    def _align(self, t: int, runs: list[int], low: int, high: int) -> list[tuple[int, int, int, int]]:
+        """Spans of a template (with the number of words covered) between two
+        places of a text, each around the longest passage of the next stretch,
+        so that the time grows with the text only."""
+        todo, spans, size = [(low, high)], [], self.sizes[t]
+        matcher = self.matchers[t]
+        while todo:
+            low, high = todo.pop()
+            if low >= high:
                 continue
-            if t in open_ and (at <= open_[t][2] or end - size - open_[t][1] > self.sizes[t]):
-                close(t)
-            if t in open_:
-                new = min(size, at - open_[t][2], end - open_[t][1])
-                open_[t] = [open_[t][0], end, at, open_[t][3] + new]
+            near = min(high, low + 2 * size)
+            matcher.set_seq1(runs[low:near])
+            best = matcher.find_longest_match()
+            if not best.size:
+                todo.append((near, high))
+                continue
+            start = max(low, low + best.a - size)
+            matcher.set_seq1(runs[start : min(high, low + best.a + best.size + size)])
+            blocks = [(start + b.a, b.b, b.size + self.min_run - 1) for b in matcher.get_matching_blocks() if b.size]
+            groups = [blocks]
+            if self._covered(blocks) < self.min_cover * size:  # only parts of the template, without large gaps
+                groups = [[blocks[0]]]
+                for before, block in zip(blocks, blocks[1:]):
+                    close = max(block[0] - before[0], block[1] - before[1]) - before[2] <= self.min_part // 2
+                    groups[-1].append(block) if close else groups.append([block])
+                groups = [g for g in groups if self._covered(g) >= self.min_part]
+            for group in groups:
+                spans.append((t, group[0][0], group[-1][0] + group[-1][2], self._covered(group)))
+            if groups:
+                todo += [(low, groups[0][0][0]), (groups[-1][-1][0] + groups[-1][-1][2], high)]
             else:
-                open_[t] = [end - size, end, at, size]
-        for t in list(open_):
-            close(t)
-        return sorted(spans, key=lambda s: s[1:3])
+                todo.append((low + best.a + best.size, high))
+        return spans
+
+    @staticmethod
+    def _covered(blocks: list[tuple[int, int, int]]) -> int:
+        """Words of the template in blocks (place in text, in template, size)."""
+        total = end = 0
+        for _, at, size in blocks:
+            total += at + size - max(at, end)
+            end = at + size
+        return total
 
 
 FOUND = (
@@ -187,21 +233,23 @@ def scan_licenses(
     templates: dict[str, str] = TEMPLATES,
     min_run: int = 4,
     min_cover: float = 0.6,
+    min_part: int = 40,
 ) -> DataFrame:
     """Licence phrases and template spans in every document (``doc_id``,
     ``text``).
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (every place, words counted
     from 0) and ``spans`` (parts of the text that cover at least ``min_cover``
-    of a template by runs of ``min_run`` words or more).  A null text counts
-    as empty and has neither.  Repeated rows are scanned each for itself.
+    of a template by runs of ``min_run`` words or more, or ``min_part`` words
+    of a passage of it).  Where templates share a passage, the one that covers
+    more of the text is named.  A null text counts as empty and has neither.  Repeated rows are scanned each for itself.
 
-    One pass over the texts without a shuffle; the automaton's size depends on
-    the templates alone.
+    One pass over the texts without a shuffle; memory for the templates
+    depends on them alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates, min_run, min_cover)
+        scanner = LicenseScanner(phrases, templates, min_run, min_cover, min_part)
         kinds = pa.schema(
             [
                 ("doc_id", pa.int64()),

@@ -193,6 +193,21 @@ def test_licence_phrases_and_changed_notices(spark, docs, rows, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_whole_licences_and_later_parts():
+    scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.TEMPLATES, 4, 0.6, 40)
+
+    def spans(text):
+        return [(scanner.labels[t], a, b, round(c, 2)) for t, a, b, c in scanner.scan(license_scan.words_of(text.encode()))[1]]
+
+    for label, text in license_scan.TEMPLATES.items():
+        n = len(license_scan.words_of(text.encode()))
+        assert spans("Some code. " + text + " More code.") == [(label, 2, 2 + n, 1.0)], label
+    mit = license_scan.TEMPLATES["mit"]
+    (later,) = spans("code " + mit[mit.index("THE SOFTWARE IS") :])
+    assert later[:2] == ("mit", 1) and 0.3 < later[3] < 0.6
+    assert [s[0] for s in spans(mit + " other words " * 9 + mit)] == ["mit", "mit"]
+
+
 def test_common_extensions_and_next_documents(docs, nothing):
     draw = random.Random(2)
     for _ in range(100):
