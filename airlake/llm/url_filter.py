@@ -49,17 +49,42 @@ def longest_rule(rules: list[tuple[str, str, str]]) -> Column:
     return F.coalesce(*found)
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute address that ``target`` means on the page ``url``; null
+    where it has a scheme without ``//``, or is relative and the page has no
+    absolute url."""
+    base = F.when(url.rlike(r"^[A-Za-z][\w+.-]*://"), url)
+    site = F.regexp_extract(base, r"^[^:]+://[^/?#]*", 0)
+    path = F.regexp_extract(base, r"^[^:]+://[^/?#]*([^?#]*)", 1)
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    whole = F.when(F.startswith(own, F.lit("/")), own).otherwise(F.concat(F.lit("/"), F.regexp_extract(path, r"^/?(.*/)?", 1), own))
+    parts = F.split(F.regexp_replace(whole, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    parts = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), step)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][\w+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][\w+.-]*:"), F.lit(None))
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, r"^[^:]+:", 0), target))
+        .when(own == "", F.concat(site, path, F.when(F.startswith(rest, F.lit("?")), rest).otherwise(F.regexp_extract(base, r"\?[^#]*", 0))))
+        .otherwise(F.concat(site, F.lit("/"), F.array_join(parts, "/"), rest))
+    )
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
     """Edges ``source``, ``target`` from pages (``url``, ``html``) to the
-    address that they name as canonical or refresh to, where it is absolute."""
+    address that they name as canonical or refresh to."""
     tag = r"""(?is)<(?:link\b[^>]*\brel=["']?canonical\b|meta\b[^>]*\bhttp-equiv=["']?refresh\b)[^>]*>"""
     links = F.regexp_extract_all("html", F.lit(tag), F.lit(0))
-    target = F.regexp_extract(F.col("tag"), r"""(?i)(?:href|url)=["']?([a-z]+://[^"'\s>]+)""", 1)
+    target = F.regexp_extract(F.col("tag"), r"""(?i)\b(?:href|url)=["']?([^"'\s>]+)""", 1)
     return (
         pages.where(F.col("html").rlike(tag))
         .select(F.col("url").alias("source"), F.explode(links).alias("tag"))
         .select("source", target.alias("target"))
         .where(F.col("target") != "")
+        .select("source", resolved(F.col("target"), F.col("source")).alias("target"))
+        .where(F.col("target").isNotNull())
     )
 
 

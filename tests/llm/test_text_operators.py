@@ -286,6 +286,20 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     }
 
 
+def test_relative_addresses_are_links(spark):
+    expected = {
+        "/new": "http://a.org/new",
+        "//b.net/x": "http://b.net/x",
+        "https://c.net/y": "https://c.net/y",
+        "z?k=1": "http://a.org/de/z?k=1",
+        "../up/./z": "http://a.org/up/z",
+        "?k=2": "http://a.org/de/page?k=2",
+    }
+    tags = [f'<meta http-equiv="refresh" content="0; url={t}">' for t in expected] + ['<link rel="canonical" href="mailto:x">']
+    pages = spark.createDataFrame([("http://a.org/de/page?q#f", "".join(tags))], "url string, html string")
+    assert {r.target for r in url_filter.canonical_links(pages).collect()} == set(expected.values())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 90)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
