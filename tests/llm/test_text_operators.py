@@ -248,6 +248,13 @@ def test_languages_of_held_out_documents(spark, nothing):
     assert language_id.train(nothing) is None
 
 
+def test_letters_beyond_the_basic_plane_count():
+    grams, doc = language_id.letter_grams(["\U00010330\U00010331", "\U0001f600 !", "a"])
+    assert doc.tolist() == [0, 0, 2]
+    models = language_id.LanguageModels.fit({"got": (grams[:2], doc[:2] + 1), "en": (grams[2:], doc[2:])})
+    assert models.predict(["\U00010332", "\U0001f600"])[0] == ["got", "und"]
+
+
 def test_neighbours_equal_brute_force(spark, nothing):
     import numpy as np
 
