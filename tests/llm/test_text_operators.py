@@ -70,6 +70,13 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_shingles(spark):
+    texts = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcdefgh"}
+    rows = [(1, t) for t in texts.values()] + [(10 + i, t + " more") for i, t in enumerate(texts.values())]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {1}
+
+
 def test_large_groups_are_compared_block_by_block(spark):
     draw = random.Random(8)
     base = [f"w{i}" for i in range(60)]
