@@ -35,9 +35,12 @@ def try_parse_instant(text, tz: str = LONDON) -> Column:
     """ISO 8601 text to an instant, NULL when it does not parse.
 
     Text with an offset (``Z``, ``+01:00``) is read at that offset; text with
-    none is wall-clock time in ``tz``.
+    none is wall-clock time in ``tz``.  Spark also takes zone names, which ISO
+    8601 doesn't have and a cast to wall-clock time drops; they don't parse.
     """
     text = _col(text)
+    letters = F.translate(F.btrim(text), "0123456789-+:.,/ ", "")
+    text = F.when(letters.isin("", "T", "Z", "TZ"), text)
     with_offset = text.try_cast("timestamp")
     wall_clock = F.to_utc_timestamp(text.try_cast("timestamp_ntz"), tz)
     return F.when(has_offset(text), with_offset).otherwise(wall_clock)

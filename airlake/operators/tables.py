@@ -1,6 +1,6 @@
 """Table storage: Parquet folders, partitioned by day where the data is a
-time series.  Replacing rows works by rewriting whole day partitions
-(dynamic partition overwrite), since Parquet tables have no DELETE."""
+time series.  Tables of which single days change are in
+:mod:`airlake.operators.day_tables`."""
 
 from __future__ import annotations
 
@@ -70,26 +70,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def replace_days(spark: SparkSession, df: DataFrame, path: str, days: list, day_col: str = "day") -> None:
-    """Make the ``days`` partitions of the table at ``path`` hold exactly the
-    rows of ``df`` (whose ``day_col`` values all lie in ``days``).
-
-    Days with rows are rewritten by a dynamic partition overwrite.  A dynamic
-    overwrite cannot empty a partition, so each day left without rows is
-    overwritten with an empty file of the table's schema; its old rows no
-    longer count.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[day_col] for r in df.select(day_col).distinct().collect()}
-        overwrite_partitions(df, path, [day_col])
-        empty = spark.createDataFrame([], df.drop(day_col).schema)
-        for day in sorted(set(days) - present):
-            empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
-    finally:
-        df.unpersist()
-
-
 def current_copy(spark: SparkSession, path: str) -> str | None:
     """Folder of the latest complete copy of the table that
     :func:`switch_table` keeps at ``path``, or None before the first."""
@@ -142,27 +122,17 @@ def validated_write(
     table: str,
     path: str,
     partition_by: list[str] | None = None,
-    dynamic: bool = False,
-    days: list | None = None,
     drop: list[str] = (),
 ) -> None:
     """Check ``df`` with ``counts_of(df)`` and write it only if no rule breaks.
 
     ``df`` is persisted between the check and the write so that it is built
-    once; lost blocks are rebuilt from lineage.  With ``days`` the write
-    replaces exactly those day partitions (see :func:`replace_days`); with
-    ``dynamic`` only the partitions present in ``df``; otherwise the table.
+    once; lost blocks are rebuilt from lineage.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enforce(counts_of(df), table)
-        out = df.drop(*drop)
-        if days is not None:
-            replace_days(df.sparkSession, out, path, days)
-        elif dynamic:
-            overwrite_partitions(out, path, partition_by)
-        else:
-            write_table(out, path, partition_by)
+        write_table(df.drop(*drop), path, partition_by)
     finally:
         df.unpersist()
 

@@ -55,7 +55,10 @@ def merge_devices(spark: SparkSession, snapshots: DataFrame, table_path: str) ->
 
 
 def _check_devices(stored: DataFrame) -> None:
-    enforce(device_breaches(stored.drop("version")), "device")
+    """Refuse a table in which a serial number or name is missing or repeated.
+    Other oddities of the catalogue are counted in :func:`device_validation`."""
+    counts = device_breaches(stored.drop("version"))
+    enforce(counts.where(F.col("rule").isin("not_null", "unique") & (F.col("column_name") != "object")), "device")
 
 
 def device_sync(spark: SparkSession, source_dir: str) -> DataFrame:

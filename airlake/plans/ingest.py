@@ -38,25 +38,23 @@ WINDOW_START = "2021-10-31 00:00:00"
 WINDOW_END = "2021-10-31 02:00:00"
 
 
-def store_raw(spark: SparkSession, raw: DataFrame, path: str, days: list | None = None) -> DataFrame:
-    """Validate raw rows and write them partitioned by UTC day: the whole
-    table, or with ``days`` exactly those days.
+def store_raw(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Validate raw rows and write them partitioned by UTC day.
 
     Fails, writing nothing, on a bad id, time text or length, or when two
     different rows share (device_id, time_).
     """
     staged = messages.with_checked_day(raw)
     validated_write(
-        staged, messages.raw_table_breaches, "raw", path, ["day"], days=days, drop=["_bad_time"]
+        staged, messages.raw_table_breaches, "raw", path, ["day"], drop=["_bad_time"]
     )
     return read_table(spark, path, RAW_STORED)
 
 
-def store_clean(spark: SparkSession, clean: DataFrame, path: str, days: list | None = None) -> DataFrame:
-    """Check one row per (device_id, time_) and write by UTC day: the whole
-    table, or with ``days`` exactly those days."""
+def store_clean(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
+    """Check one row per (device_id, time_) and write by UTC day."""
     staged = clean.withColumn("day", utc_day(F.col("time_")))
-    validated_write(staged, messages.clean_key_breaches, "clean", path, ["day"], days=days)
+    validated_write(staged, messages.clean_key_breaches, "clean", path, ["day"])
     return read_table(spark, path, CLEAN_STORED)
 
 

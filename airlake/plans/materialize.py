@@ -1,80 +1,106 @@
 """The reading view stored as a table partitioned by London day.
 
-Rolling statistics reach back into earlier days of a zone, and a changed
-deployment can move readings between days, so which days change is found by
-comparing each day's fingerprint (row count and a 128-bit sum of row hashes)
-between the rebuilt view and the stored table.  Only days whose fingerprint
-differs are rewritten; a rerun with unchanged inputs rewrites nothing.
+Only days that a change can reach are computed again.  A changed reading
+touches the daily statistics of its own day and the rolling statistics of the
+next rows of its zone, which may lie days later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.operators.tables import Staged, path_exists, read_table, replace_days
+from airlake.functions import local_day
+from airlake.operators.day_tables import DayTables
 from airlake.plans import base
 from airlake.schemas import READING_COLUMNS
-from airlake.session import job_dir, prepare
+from airlake.session import job_dir, materialized, prepare
 
+REACH = 30  # rows of a zone that a rolling statistic looks back
 
-def day_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per day: rows and the sum of two independent row hashes.
+SUM = T.DecimalType(38, 0)
+CELLS = T.StructType(
+    [
+        T.StructField("zone", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("h1", SUM),
+        T.StructField("h2", SUM),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
-    Spark's hashes pass over NULLs, so which columns are NULL is hashed too.
-    Doubles count to six decimals: the last digits of a mean depend on the
-    order in which tasks finish.
-    """
-    double = lambda c: isinstance(df.schema[c].dataType, T.DoubleType)
-    row = [F.round(c, 6) if double(c) else F.col(c) for c in columns]
-    row += [F.col(c).isNull() for c in columns]
-    return df.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*row).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*row).cast("decimal(38,0)")).alias("h2"),
+
+def cells(context: DataFrame) -> DataFrame:
+    """Per zone and day: the rows and the sums of two independent row hashes.
+    Spark's hashes pass over NULLs, so which columns are NULL is hashed too."""
+    columns = [c for c in context.columns if c != "day"]
+    row = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return context.groupBy("zone", "day").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*row).cast(SUM)).cast(SUM).alias("h1"), F.sum(F.hash(*row).cast(SUM)).cast(SUM).alias("h2")
     )
 
 
-def changed_days(new: DataFrame, stored: DataFrame, columns: list[str]) -> list:
-    """Days whose rows differ between ``new`` and ``stored``, days that
-    vanished included (one small row per day reaches the driver)."""
-    a = day_fingerprints(new, columns).alias("a")
-    b = day_fingerprints(stored, columns).alias("b")
-    diff = a.join(b, "day", "full").filter(
-        F.col("a.n").isNull()
-        | F.col("b.n").isNull()
-        | (F.col("a.n") != F.col("b.n"))
-        | (F.col("a.h1") != F.col("b.h1"))
-        | (F.col("a.h2") != F.col("b.h2"))
+def _same_cell(one: str, other: str) -> Column:
+    return F.col(f"{one}.zone").eqNullSafe(F.col(f"{other}.zone")) & (F.col(f"{one}.day") == F.col(f"{other}.day"))
+
+
+def reached_days(new: DataFrame, old: DataFrame) -> list:
+    """Days with rows that differ once the cells ``old`` have become ``new``.
+
+    Behind a changed day, a zone's days are reached until ``REACH`` rows lie
+    in between.  One date per day comes back to the driver.
+    """
+    both = new.alias("new").join(old.alias("old"), _same_cell("new", "old"), "full")
+    sums = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in ("n", "h1", "h2")))
+    both = both.select(
+        F.coalesce("new.zone", "old.zone").alias("zone"),
+        F.coalesce("new.day", "old.day").alias("day"),
+        F.coalesce("new.n", F.lit(0)).alias("n"),
+        (~sums("new").eqNullSafe(sums("old"))).alias("changed"),
     )
-    return sorted(r["day"] for r in diff.select("day").collect())
-
-
-def store_reading(spark: SparkSession, view: DataFrame, path: str) -> list:
-    """Bring the stored reading table at ``path`` up to ``view``; returns the
-    days rewritten."""
-    staged = Staged(spark, view, "reading")
-    view = staged.df()
-    try:
-        if path_exists(spark, path):
-            stored = read_table(spark, path, view.schema)
-            days = changed_days(view, stored, READING_COLUMNS)
-        else:
-            days = sorted(r["day"] for r in view.select("day").distinct().collect())
-        if days:
-            part = view.filter(F.col("day").isin(days))
-            replace_days(spark, part.sortWithinPartitions("zone", "time_utc"), path, days)
-        return days
-    finally:
-        staged.drop()
+    earlier = Window.partitionBy("zone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    both = both.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    change = F.max(F.when(F.col("changed"), F.col("before") + F.col("n"))).over(earlier)
+    both = both.withColumn("between", F.col("before") - change)
+    return sorted(r["day"] for r in both.where(F.col("changed") | (F.col("between") < REACH)).select("day").distinct().collect())
+
+
+def rows_for(context: DataFrame, sizes: DataFrame, days: list) -> DataFrame:
+    """The context rows that the statistics of ``days`` rest on: those days,
+    and of each zone enough days before them for ``REACH`` rows."""
+    by_day = Window.partitionBy("zone").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    wanted = F.min(F.when(F.col("day").isin(days), F.col("before"))).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    placed = placed.withColumn("between", wanted - F.col("before") - F.col("n"))
+    needed = placed.where(F.col("day").isin(days) | (F.col("between") < REACH)).select("zone", "day")
+    return context.alias("row").join(needed.alias("cell"), _same_cell("row", "cell"), "left_semi")
+
+
+def reading_tables(spark: SparkSession, folder: str, context: DataFrame) -> DayTables:
+    """The stored view, and the cells of the context that it was made from."""
+    view = base.reading_from(context, materialize=False).select(*READING_COLUMNS, "day")
+    return DayTables(spark, folder, {"reading": view.schema, "cells": CELLS})
+
+
+def store_reading(tables: DayTables, context: DataFrame) -> list:
+    """Bring the stored view up to ``context``; returns the days rewritten."""
+    context = materialized(context.withColumn("day", local_day("time_utc")))
+    new = materialized(cells(context).select(*CELLS.fieldNames()))
+    days = reached_days(new, tables.read("cells"))
+    if days:
+        view = base.reading_from(rows_for(context, new, days), materialize=False)
+        tables.stage("reading", view.where(F.col("day").isin(days)), days)
+        tables.stage("cells", new.where(F.col("day").isin(days)), days)
+        tables.commit()
+    return days
 
 
 def reading_materialize(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
     """Store the reading view by London day and return the stored rows."""
     prepare(spark)
-    path = f"{job_dir(spark, 'reading_materialize', source_dir)}/reading"
-    view = base.reading(spark, source_dir, as_of).select(*READING_COLUMNS, "day")
-    store_reading(spark, view, path)
-    schema = T.StructType([f for f in view.schema.fields])
-    return read_table(spark, path, schema)
+    context = base.context(spark, source_dir, as_of)
+    tables = reading_tables(spark, job_dir(spark, "reading_materialize", source_dir), context)
+    store_reading(tables, context)
+    return tables.read("reading")

@@ -10,55 +10,47 @@ by a watermark, and no state grows inside the streaming engine.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.functions import utc_day
+from airlake.functions import parse_instant, utc_day
 from airlake.operators import messages
-from airlake.operators.tables import Staged, overwrite_partitions, read_or_empty
+from airlake.operators.day_tables import DayTables
 from airlake.plans.ingest import CLEAN_STORED
 from airlake.schemas import CLEAN_METRICS
 from airlake.session import job_dir, prepare, stream_checkpoint
-from airlake.sources import tables
+from airlake.sources import tables as inputs
 
 
-def merge_minutes(spark: SparkSession, batch: DataFrame, rollup_path: str, clean_path: str) -> None:
+def merge_minutes(tables: DayTables, batch: DataFrame) -> None:
+    """Merge a batch of messages into the ``rollup`` and ``clean`` tables."""
     partial = messages.minute_rollup(batch).withColumn("day", utc_day("time_"))
-    partial = partial.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = sorted(r["day"] for r in partial.select("day").distinct().collect())
-        if not days:
-            return
-        current = read_or_empty(spark, rollup_path, CLEAN_STORED).filter(F.col("day").isin(days))
-        merged = (
-            current.unionByName(partial)
-            .groupBy("device_id", "time_", "day")
-            .agg(*[F.max(m).alias(m) for m in CLEAN_METRICS])
-        )
-        staged = Staged(spark, merged, "rollup-days")
-        try:
-            minutes = staged.df()
-            overwrite_partitions(minutes, rollup_path, ["day"])
-            overwrite_partitions(messages.complete(minutes), clean_path, ["day"])
-        finally:
-            staged.drop()
-    finally:
-        partial.unpersist()
+    days = sorted(r["day"] for r in batch.select(utc_day(parse_instant("time_")).alias("day")).distinct().collect())
+    if not days:
+        return
+    merged = (
+        tables.read("rollup", days)
+        .unionByName(partial)
+        .groupBy("device_id", "time_", "day")
+        .agg(*[F.max(m).alias(m) for m in CLEAN_METRICS])
+    )
+    tables.stage("rollup", merged, days)
+    tables.stage("clean", messages.complete(tables.staged("rollup")), days)
+    tables.commit()
 
 
 def minute_rollup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered messages into the clean table; returns it."""
     prepare(spark)
     folder = job_dir(spark, "minute_rollup_stream", source_dir)
-    rollup_path, clean_path = f"{folder}/rollup", f"{folder}/clean"
+    tables = DayTables(spark, folder, {"rollup": CLEAN_STORED, "clean": CLEAN_STORED})
     checkpoint = stream_checkpoint(spark, "minute_rollup_stream", folder)
-    stream = tables.stream_input(spark, source_dir, "sensor_messages")
+    stream = inputs.stream_input(spark, source_dir, "sensor_messages")
     query = (
-        stream.writeStream.foreachBatch(lambda df, _id: merge_minutes(spark, df, rollup_path, clean_path))
+        stream.writeStream.foreachBatch(lambda df, _id: merge_minutes(tables, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, clean_path, CLEAN_STORED).drop("day")
+    return tables.read("clean").drop("day")

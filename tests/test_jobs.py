@@ -5,8 +5,10 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from airlake.plans import base, deployments, devices, history, ingest, materialize, reading
+from airlake.session import job_dir
 from airlake.sources import archive
 from airlake.streaming import devices as stream_devices
 from airlake.streaming import ingest as stream_ingest
@@ -96,11 +98,26 @@ def test_materialized_reading_equals_the_view_and_reruns_rewrite_nothing(spark,
     stored = materialize.reading_materialize(spark, src)
     view = reading.reading_view(spark, src)
     assert rows(stored.drop("day")) == rows(view)
-    view = base.reading(spark, src).select(*stored.columns)
-    from airlake.session import job_dir
-
-    path = f"{job_dir(spark, 'reading_materialize', src)}/reading"
-    assert materialize.store_reading(spark, view, path) == []
+    context = base.context(spark, src)
+    tables = materialize.reading_tables(spark, job_dir(spark, "reading_materialize", src), context)
+    assert materialize.store_reading(tables, context) == []
+
+
+def test_one_changed_reading_rewrites_only_the_days_it_reaches(spark, lake):
+    context = base.context(spark, data_dir("sf0.001"))
+    tables = materialize.reading_tables(spark, f"{lake}/view", context)
+    every = materialize.store_reading(tables, context)
+    one = context.where("zone IS NOT NULL").orderBy("time_utc", "device_id").first()
+    chosen = (F.col("device_id") == one.device_id) & (F.col("time_utc") == one.time_utc)
+    for changed in (
+        context.withColumn("co2", F.when(chosen, F.col("co2") + 5000).otherwise(F.col("co2"))),
+        context.where(~chosen),
+    ):
+        days = materialize.store_reading(tables, changed)
+        assert one.time_utc.date() in days and len(days) < len(every) / 2
+        full = base.reading_from(changed).select(*tables.read("reading").columns)
+        about = lambda df: rows(df.select(*(F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes)))
+        assert about(tables.read("reading")) == about(full)
 
 
 def test_dry_runs_write_nothing(spark, lake):

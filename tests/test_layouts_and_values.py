@@ -45,12 +45,11 @@ def test_exported_text_keeps_its_white_space(spark, tmp_path):
 
 
 def test_a_value_that_moves_to_an_empty_column_changes_the_day(spark):
-    columns = ["a", "b", "c"]
     day = F.lit("2021-10-01").cast("date").alias("day")
-    old, new = (spark.createDataFrame([r], "a string, b string, c double").select("*", day) for r in (("x", None, 0.1 + 0.2), (None, "x", 0.3)))
-    same = spark.createDataFrame([("x", None, 0.3)], "a string, b string, c double").select("*", day)
-    assert len(materialize.changed_days(new, old, columns)) == 1
-    assert materialize.changed_days(same, old, columns) == []
+    rows = (("z", "x", None, 0.3), ("z", None, "x", 0.3), ("z", "x", None, 0.3))
+    old, new, same = (materialize.cells(spark.createDataFrame([r], "zone string, a string, b string, c double").select("*", day)) for r in rows)
+    assert len(materialize.reached_days(new, old)) == 1
+    assert materialize.reached_days(same, old) == []
 
 
 def test_error_responses_add_up_in_the_report(spark, lake):
