@@ -55,11 +55,11 @@ def deployment(spark: SparkSession, source_dir: str, strict: bool = True) -> Dat
     return deployment_rows(records, strict=strict)
 
 
-def context_from(clean_df: DataFrame, device_df: DataFrame, deployment_df: DataFrame, as_of) -> DataFrame:
+def context_from(clean_df: DataFrame, device_df: DataFrame, deployment_df: DataFrame, as_of, keep: tuple = ()) -> DataFrame:
     """Every clean reading with device and deployment context.
 
     Columns are those of the reading view's first 20, plus the deployment's
-    ``start_time`` (NULL when none matched).
+    ``start_time`` (NULL when none matched) and those named in ``keep``.
     """
     df = clean_df.withColumnRenamed("time_", "time_utc")
     df = joins.attach_device(df, device_df)
@@ -68,11 +68,11 @@ def context_from(clean_df: DataFrame, device_df: DataFrame, deployment_df: DataF
     df = df.withColumn("time_europe_london", local_time(F.col("time_utc"))).withColumn(
         "co2_excess", co2_excess(F.col("co2"), F.col("co2_baseline"))
     )
-    return df.select(*READING_CONTEXT_COLUMNS, "start_time")
+    return df.select(*READING_CONTEXT_COLUMNS, "start_time", *keep)
 
 
-def context(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    return context_from(clean(spark, source_dir), device(spark, source_dir), deployment(spark, source_dir), as_of)
+def context(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, keep: tuple = ()) -> DataFrame:
+    return context_from(clean(spark, source_dir), device(spark, source_dir), deployment(spark, source_dir), as_of, keep)
 
 
 def reading_from(
