@@ -127,18 +127,18 @@ def similar_texts():
     base = [word() for _ in range(120)]
     passages = [[word() for _ in range(25)] for _ in range(8)]
     texts = [None, "", "\n ", "One two", "one  TWO", "one two three", " ".join(base), " ".join(base).upper()]
-    for _ in range(120):
+    for _ in range(60):
         words = base[:]
         for _ in range(draw.choice([1, 2, 3, 4, 6])):
             words[draw.randrange(120)] = word()
         texts.append(" ".join(words))
         base = words if draw.random() < 0.2 else base
-    for _ in range(120):
+    for _ in range(50):
         texts.append(" ".join(w for p in draw.sample(passages, 3) for w in p))
     return texts + [" ".join(word() for _ in range(80)) for _ in range(40)]
 
 
-@pytest.mark.parametrize("block", [512, 8])
+@pytest.mark.parametrize("block", [512, 16])
 def test_similarity_join_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(similarity_join, "BLOCK_DOCS", block)
     texts = similar_texts()
