@@ -57,7 +57,8 @@ class ByteLevelIds:
     Its vocabulary orders merges by id, so ``tiktoken`` gives the same ids
     several times faster.  The two libraries carry different versions of the
     Unicode tables, so texts beyond the Latin blocks and common punctuation
-    go through ``tokenizers`` itself.
+    go through ``tokenizers`` itself.  So do texts with a million blanks in a
+    row or more, which ``tiktoken`` can't split.
     """
 
     _OTHER = re.compile("[^\x00-ɏ‐-‧‰-⁞€]")
@@ -76,9 +77,12 @@ class ByteLevelIds:
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers."""
-        if self._OTHER.search(text):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        return self._fast.encode_to_numpy(text, allowed_special="all")
+        if not self._OTHER.search(text):
+            try:
+                return self._fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern ran out of stack
+                pass
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def _bytes_by_letter() -> dict[str, int]:

@@ -318,3 +318,14 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 90)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 50 for i in [*range(50, 90), 100]}
+
+
+def test_long_runs_of_blanks_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("byte_bpe_50k.json")
+    text = "made" + " " * 2_000_000 + "up"
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert ByteLevelIds(path).ids(text).tolist() == want
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), path)
+    assert pieces.selectExpr("sum(length)").first()[0] == len(want) + 1
