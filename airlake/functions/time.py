@@ -15,6 +15,9 @@ LONDON = "Europe/London"
 # Time text ends in an offset when it matches this pattern.
 OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
+# A zone's name ends in a letter (``UTC``, ``Europe/Paris``, ``NZ``) or contains
+# one of these before its digits (``GMT+1``, ``UTC+1``, ``Etc/GMT-5``).
+NO_ZONE_NAME = r"^[^MU/]*[0-9]\s*$"
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,15 +38,13 @@ def try_parse_instant(text, tz: str = LONDON) -> Column:
     """ISO 8601 text to an instant, NULL when it does not parse.
 
     Text with an offset (``Z``, ``+01:00``) is read at that offset; text with
-    none is wall-clock time in ``tz``.  Spark also takes zone names, which ISO
-    8601 doesn't have and a cast to wall-clock time drops; they don't parse.
+    none is wall-clock time in ``tz``.  Zone names, which ISO 8601 doesn't have
+    and a cast to wall-clock time would drop, don't parse.
     """
     text = _col(text)
-    letters = F.translate(F.btrim(text), "0123456789-+:.,/ ", "")
-    text = F.when(letters.isin("", "T", "Z", "TZ"), text)
     with_offset = text.try_cast("timestamp")
     wall_clock = F.to_utc_timestamp(text.try_cast("timestamp_ntz"), tz)
-    return F.when(has_offset(text), with_offset).otherwise(wall_clock)
+    return F.when(has_offset(text), with_offset).when(text.rlike(NO_ZONE_NAME), wall_clock)
 
 
 def parse_instant(text, tz: str = LONDON) -> Column:

@@ -53,11 +53,8 @@ def _unique_rows(df: DataFrame, rule: UniqueRule) -> DataFrame:
             df = df.filter(F.col(k).isNotNull())
     if rule.distinct_of:
         values = F.struct(*[F.col(c) for c in rule.distinct_of])
-        groups = df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_distinct(F.to_json(values)).alias("_d"),
-        )
-        n = F.count_if(F.col("_d") > 1)
+        groups = df.groupBy(*keys).agg((~F.min(values).eqNullSafe(F.max(values))).alias("_differ"))
+        n = F.count_if("_differ")
     else:
         groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         n = F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0))

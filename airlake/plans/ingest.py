@@ -115,14 +115,14 @@ def duplicate_messages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lower("device_id").alias("device_id"),
         parse_instant(F.col("time_")).alias("time_utc"),
         "time_",
-        F.to_json(F.struct(*METRIC_NAMES)).alias("_values"),
+        F.struct(*METRIC_NAMES).alias("_values"),
     )
     return (
         m.groupBy("device_id", "time_utc")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("time_").alias("n_texts"),
-            (F.count_distinct("_values") == 1).alias("identical"),
+            F.min("_values").eqNullSafe(F.max("_values")).alias("identical"),
         )
         .filter(F.col("n_rows") >= 2)
     )

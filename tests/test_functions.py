@@ -97,3 +97,11 @@ def test_site_like_is_case_sensitive_and_null_safe(spark):
 
 def test_window_key_has_no_colons(spark):
     assert one(spark, window_key, dt.datetime(2021, 11, 14, 23, 0), "timestamp") == "20211114T230000Z"
+
+
+def test_zone_names_are_no_iso_time(spark):
+    zones = ["UTC", " UTC", " GMT0", " GMT+1", " UTC+1", " America/New_York", " EST5EDT", " Etc/GMT-5", " BST"]
+    df = spark.createDataFrame([(f"2021-07-01T10:00:00{z}",) for z in zones], "t string")
+    assert [r[0] for r in df.select(try_parse_instant("t")).collect()] == [None] * len(zones)
+    good = spark.createDataFrame([("2021-07-01T10:00:00Z",), ("2021-07-01 10:00:00.5+01:00 ",), (" 2021-07-01",)], "t string")
+    assert all(r[0] for r in good.select(try_parse_instant("t")).collect())
