@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from airlake.llm import fingerprints, language_id, license_scan, line_dedup, mixing, near_duplicates, neighbours
-from airlake.llm import packing, token_counts, url_filter
+from airlake.llm import packing, similarity_join, token_counts, url_filter
 from airlake.llm.components import components
 from airlake.llm.encoding import ByteLevelIds, tokenizer_path
 
@@ -77,7 +77,9 @@ def test_texts_that_share_an_id_keep_their_own_shingles(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {1}
 
 
-def test_large_groups_are_compared_block_by_block(spark):
+@pytest.mark.parametrize("block", [512, 7])
+def test_groups_of_near_copies_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity_join, "BLOCK_DOCS", block)
     draw = random.Random(8)
     base = [f"w{i}" for i in range(60)]
     texts = []
@@ -94,10 +96,30 @@ def test_large_groups_are_compared_block_by_block(spark):
                 if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                     group[i] = group[j] = min(group[i], group[j])
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df, large=3).collect()}
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()}
     assert found == dict(enumerate(group))
 
 
+def test_half_similar_texts_hardly_meet(spark, monkeypatch):
+    """Texts around one template agree in many bands; only the two that are
+    similar enough, and few others, may be compared."""
+    template = " ".join(f"t{i}" for i in range(70))
+    texts = [f"{template} " + " ".join(f"d{k}x{i}" for i in range(30)) for k in range(5000)]
+    texts[4321] = texts[17] + " end"
+    tiles = []
+
+    def seen(*args):
+        tiles.append(similarity_join.tiles_between_groups(*args))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "tiles_between_groups", seen)
+    monkeypatch.setattr(near_duplicates, "discard", lambda *copies: None)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()}
+    assert found == {i: 17 if i == 4321 else i for i in range(5000)}
+    assert sum(t.count() for t in tiles) < 50
+
+
 def test_repeated_lines_stay_in_the_first_document(docs, rows, nothing):
     key = lambda line: line.strip(" \t\n\x0b\f\r").translate(ASCII_LOWER)
     holders = defaultdict(set)
