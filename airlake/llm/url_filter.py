@@ -7,10 +7,11 @@ and a block reaches all of it, unless a rule allows one of its urls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.components import components
+from airlake.llm.tables import read_table
 from airlake.session import materialized
 
 #: (host, path, verdict): holds for the host and its subdomains, below the path.
@@ -72,6 +73,13 @@ def resolved(target: Column, url: Column) -> Column:
     )
 
 
+def address(url: Column) -> Column:
+    """What a url names: its host in lower case, and no fragment."""
+    site = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    rest = F.substring(url, F.length(site) + 1, F.length(url))
+    return F.concat(F.translate(site, UPPER, LOWER), F.regexp_extract(rest, r"^[^#]*", 0))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
     """Edges ``source``, ``target`` from pages (``url``, ``html``) to the
     address that they name as canonical or refresh to."""
@@ -100,9 +108,10 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]]
     A page's own rule always decides.  Without one, the page is blocked if a
     url linked with it, over any number of steps, is blocked by a rule and
     none is allowed by one; everything else is allowed.  Pages without a url
-    are linked with nothing.  Repeated rows get equal verdicts.
+    are linked with nothing.  Urls that differ only in the case of their host
+    or in their fragment are one.  Repeated rows get equal verdicts.
     """
-    groups = components(links.select(F.col("source").alias("a"), F.col("target").alias("b")))
+    groups = components(links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b")))
     groups = materialized(groups)
     members = host_and_path(groups.withColumnRenamed("node", "url")).withColumn("fit", longest_rule(rules))
     decided = (
@@ -112,7 +121,7 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]]
     )
     aliases = groups.join(decided, "component").select(F.col("node").alias("_url"), "aliases")
     judged = host_and_path(pages.select("page_id", "url")).withColumn("fit", longest_rule(rules))
-    return judged.join(aliases, F.col("url") == F.col("_url"), "left").select(
+    return judged.join(aliases, address(F.col("url")) == F.col("_url"), "left").select(
         "page_id",
         "host",
         "path",
@@ -120,3 +129,10 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]]
         F.coalesce("fit.verdict", "aliases", F.lit("allow")).alias("verdict"),
         F.when(F.col("fit").isNull(), F.col("aliases")).alias("aliases"),
     )
+
+
+def query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's verdict under the standing rules and the links that the
+    pages hold."""
+    pages = read_table(spark, source_dir, "pages")
+    return judge(pages, canonical_links(pages))

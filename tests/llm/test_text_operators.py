@@ -277,6 +277,20 @@ def test_languages_of_held_out_documents(spark, nothing):
     assert language_id.train(nothing) is None
 
 
+def test_languages_without_a_model_leave_the_others_alone(spark):
+    draw = random.Random(4)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(5))
+    usual = [(" ".join(word("abcdefg") for _ in range(60)), "one") for _ in range(150)]
+    rare = [(" ".join(word("\u0431\u0432\u0433\u0434") for _ in range(60)), "two") for _ in range(40)]
+    rows = lambda texts: spark.createDataFrame(texts, "text string, lang string")
+    marked = language_id._sample(rows(rare), "lang", 2000).where("held").collect()
+    assert marked
+    alone = language_id.train(rows(usual))
+    both = language_id.train(rows(usual + [(r.text, "two") for r in marked]))
+    assert both.languages == ["one"]
+    assert both.slack[0] == pytest.approx(alone.slack[0])
+
+
 def test_letters_beyond_the_basic_plane_count():
     grams, doc = language_id.letter_grams(["\U00010330\U00010331", "\U0001f600 !", "a"])
     assert doc.tolist() == [0, 0, 2]
@@ -322,6 +336,15 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     }
 
 
+def test_links_ignore_fragments_and_the_case_of_hosts(spark):
+    pages = spark.createDataFrame([(1, "http://A.org/x#top"), (2, "http://a.org/X"), (3, None)], "page_id long, url string")
+    links = spark.createDataFrame([("http://a.ORG/x#end", "http://b.NET/#y")], "source string, target string")
+    judged = lambda pages, links: {r.page_id: r.verdict for r in url_filter.judge(pages, links).collect()}
+    assert judged(pages, links) == {1: "block", 2: "allow", 3: "allow"}
+    assert judged(pages, links.limit(0)) == {1: "allow", 2: "allow", 3: "allow"}
+    assert judged(pages.limit(0), links) == {}
+
+
 def test_relative_addresses_are_links(spark):
     expected = {
         "/new": "http://a.org/new",
