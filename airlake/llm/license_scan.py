@@ -1,18 +1,18 @@
 """Finding licence texts and notices in documents.
 
-Phrases that name a licence form a suffix automaton, through which a
-document's words stream.  Whole licences and notices are found by the runs of
-words that a document shares with them: these are aligned, in order, into the
-span of the template that the document covers; so texts with changed names,
-left out sentences or other punctuation are still found.
+Whole licences, notices and phrases that name a licence form one suffix
+automaton, through which a document's words stream.  It gives the longest runs
+of words that the document shares with them.  Long runs are chained, in the
+order of both texts, into the span of the template that the document covers;
+so texts with changed names, left out sentences or other punctuation are still
+found, and the time grows with the length of the text only.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
 from importlib.resources import files
 
 import numpy as np
@@ -55,16 +55,52 @@ class TemplateAutomaton:
 
     State 0 stands for the empty run.  ``step`` holds each state's successors
     by word, ``link`` the state of its longest shorter context and ``length``
-    its longest run.
+    its longest run.  Words of the sequences are numbered through, with
+    ``margin`` unused numbers before each.
     """
 
-    def __init__(self, templates: list[list[bytes]]):
+    def __init__(self, templates: list[list[bytes]], margin: int = 1):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
+        self.first: list[int] = []  # number of each template's first word
+        read: list[tuple[int, int]] = []  # state after each word, and the number behind the word
+        self.total = 0
         for words in templates:
+            self.total += margin
+            self.first.append(self.total)
             last = 0
             for word in words:
                 last = self._extend(last, word)
+                self.total += 1
+                read.append((last, self.total))
+        self._list_places(read)
+
+    def _list_places(self, read: list[tuple[int, int]]) -> None:
+        """Order the places where runs end so that each state's are a slice:
+        a state's runs also end where those of longer contexts do."""
+        own: list[list[int]] = [[] for _ in self.step]
+        for state, end in read:
+            own[state].append(end)
+        longer: list[list[int]] = [[] for _ in self.step]
+        for state, link in enumerate(self.link[1:], 1):
+            longer[link].append(state)
+        places: list[int] = []
+        self.low, self.high = [0] * len(self.step), [0] * len(self.step)
+        stack = [0]
+        while stack:
+            state = stack.pop()
+            if state < 0:
+                self.high[~state] = len(places)
+                continue
+            self.low[state] = len(places)
+            places += own[state]
+            stack.append(~state)
+            stack += longer[state]
+        self.places = np.array(places, dtype=np.int64)
+
+    def ends(self, state: int) -> np.ndarray:
+        """Numbers behind the last words of a state's runs, in all templates."""
+        return self.places[self.low[state] : self.high[state]]
 
     def _add(self, step: dict[bytes, int], length: int, link: int) -> int:
         self.step.append(step)
@@ -100,125 +136,102 @@ class TemplateAutomaton:
         """Matching statistics: (end, length, state) of the longest run ending
         with each word that stands in a template, where there is one."""
         step, link, length = self.step, self.link, self.length
-        vocabulary = step[0]
-        state, size, previous = 0, 0, -1
-        for i in [i for i, word in enumerate(words) if word in vocabulary]:
-            if i != previous + 1:
-                state, size = 0, 0
-            word = words[i]
-            while word not in step[state]:
+        state = size = 0
+        for end, word in enumerate(words, 1):
+            to = step[state].get(word)
+            while to is None and state:
                 state = link[state]
                 size = length[state]
-            state, size, previous = step[state][word], size + 1, i
-            yield i + 1, size, state
+                to = step[state].get(word)
+            if to is not None:
+                state, size = to, size + 1
+                yield end, size, state
 
 
 class LicenseScanner:
     """Phrases and template spans in a text's words."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str], min_run: int, min_cover: float, min_part: int):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], min_run: int, min_cover: float, min_part: int, max_gap: int = 32):
         self.labels = [*phrases.values(), *templates]
         texts = [words_of(t.encode()) for t in [*phrases, *templates.values()]]
-        self.automaton = TemplateAutomaton(texts[: len(phrases)])
-        self.n_phrases, self.sizes = len(phrases), [len(t) for t in texts]
-        self.min_run, self.min_cover, self.min_part = min_run, min_cover, min_part
-        self.numbers = {w: i for i, w in enumerate(sorted({w for t in texts[len(phrases) :] for w in t}), 1)}
-        self.matchers: dict[int, SequenceMatcher] = {}
-        self.holders: dict[int, set[int]] = {}  # templates by run
-        for t in range(len(phrases), len(texts)):
-            runs = self._runs(texts[t]).tolist()
-            self.matchers[t] = SequenceMatcher(None, (), runs, autojunk=False)
-            for run in runs:
-                self.holders.setdefault(run, set()).add(t)
-        self.known = np.array(sorted(self.holders), dtype=np.uint64)
+        self.automaton = automaton = TemplateAutomaton(texts, max_gap + 1)
+        self.sizes = np.array([len(t) for t in texts])
+        self.min_run, self.max_gap = min_run, max_gap
+        self.template = np.repeat(np.arange(len(texts)), self.sizes + max_gap + 1)  # by number of the word before
+        self.enough = np.minimum(min_part, min_cover * self.sizes)
+        self.enough[: len(phrases)] = np.inf  # phrases have places, not spans
         self.phrase_at: dict[int, list[int]] = {}
-        ends = {}
-        for p, words in enumerate(texts[: self.n_phrases]):
+        for p, words in enumerate(texts[: len(phrases)]):
             state = 0
             for word in words:
-                state = self.automaton.step[state][word]
-            ends.setdefault(state, []).append(p)
-        for state in range(len(self.automaton.step)):  # a run ends with every shorter context's runs, too
-            found, at = [], state
-            while at > 0:
-                found += ends.get(at, [])
-                at = self.automaton.link[at]
-            if found:
-                self.phrase_at[state] = found
-
-    def _runs(self, words: list[bytes]) -> np.ndarray:
-        """A hash of the ``min_run`` words from each word on."""
-        get = self.numbers.get
-        numbers = np.array([get(w, 0) for w in words], dtype=np.uint64)
-        runs = np.zeros(max(0, len(words) - self.min_run + 1), dtype=np.uint64)
-        for k in range(self.min_run):
-            runs = runs * np.uint64(0x9E3779B97F4A7C15) + numbers[k : k + len(runs)]
-        return runs
+                state = automaton.step[state][word]
+            self.phrase_at.setdefault(state, []).append(p)
+        for state in sorted(range(1, len(automaton.step)), key=automaton.length.__getitem__):
+            shorter = self.phrase_at.get(automaton.link[state])
+            if shorter:  # a run ends with every shorter context's runs, too
+                self.phrase_at[state] = self.phrase_at.get(state, []) + shorter
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, float]]]:
         """Places (phrase, first word), and spans (template, first word, end,
         covered share)."""
-        places = []
-        for end, size, state in self.automaton.runs(words):
+        places, long = [], []
+        before = (0, 0, 0)
+        for run in self.automaton.runs(words):
+            end, size, state = run
+            if before[1] >= self.min_run and (size <= before[1] or end > before[0] + 1):  # the run before went no further
+                long.append(before)
+            before = run
             for p in self.phrase_at.get(state, ()):
                 if size >= self.sizes[p]:
-                    places.append((p, end - self.sizes[p]))
-        runs = self._runs(words)
-        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
-        hits = runs[self.known[at] == runs].tolist() if len(self.known) else []
-        found = []
-        listed = runs.tolist() if hits else []
-        for t, n in Counter(t for run in hits for t in self.holders[run]).items():
-            if n * self.min_run >= min(self.min_part, self.min_cover * self.sizes[t]):
-                found += self._align(t, listed, 0, len(listed))
-        spans: list[tuple[int, int, int, int]] = []  # where templates share a text, the one that covers most of it counts
-        for t, first, end, covered in sorted(found, key=lambda s: (-s[3], self.sizes[s[0]], s)):
-            if all(2 * (min(end, e) - max(first, f)) <= end - first for _, f, e, _ in spans):
-                spans.append((t, first, end, covered))
-        return places, sorted(((t, a, b, c / self.sizes[t]) for t, a, b, c in spans), key=lambda s: s[1:3])
-
-    def _align(self, t: int, runs: list[int], low: int, high: int) -> list[tuple[int, int, int, int]]:
-        """Spans of a template (with the number of words covered) between two
-        places of a text, each around the longest passage of the next stretch,
-        so that the time grows with the text only."""
-        todo, spans, size = [(low, high)], [], self.sizes[t]
-        matcher = self.matchers[t]
-        while todo:
-            low, high = todo.pop()
-            if low >= high:
-                continue
-            near = min(high, low + 2 * size)
-            matcher.set_seq1(runs[low:near])
-            best = matcher.find_longest_match()
-            if not best.size:
-                todo.append((near, high))
-                continue
-            start = max(low, low + best.a - size)
-            matcher.set_seq1(runs[start : min(high, low + best.a + best.size + size)])
-            blocks = [(start + b.a, b.b, b.size + self.min_run - 1) for b in matcher.get_matching_blocks() if b.size]
-            groups = [blocks]
-            if self._covered(blocks) < self.min_cover * size:  # only parts of the template, without large gaps
-                groups = [[blocks[0]]]
-                for before, block in zip(blocks, blocks[1:]):
-                    close = max(block[0] - before[0], block[1] - before[1]) - before[2] <= self.min_part // 2
-                    groups[-1].append(block) if close else groups.append([block])
-                groups = [g for g in groups if self._covered(g) >= self.min_part]
-            for group in groups:
-                spans.append((t, group[0][0], group[-1][0] + group[-1][2], self._covered(group)))
-            if groups:
-                todo += [(low, groups[0][0][0]), (groups[-1][-1][0] + groups[-1][-1][2], high)]
-            else:
-                todo.append((low + best.a + best.size, high))
-        return spans
-
-    @staticmethod
-    def _covered(blocks: list[tuple[int, int, int]]) -> int:
-        """Words of the template in blocks (place in text, in template, size)."""
-        total = end = 0
-        for _, at, size in blocks:
-            total += at + size - max(at, end)
-            end = at + size
-        return total
+                    places.append((p, end - int(self.sizes[p])))
+        if before[1] >= self.min_run:
+            long.append(before)
+        if sum(size for _, size, _ in long) < self.enough.min(initial=np.inf):
+            return places, []
+        taken = np.zeros(len(words), dtype=bool)
+        spans = []  # where templates share a text, the one that covers most of it counts
+        for t, first, end, covered in sorted(self._chains(long), key=lambda s: (-s[3], self.sizes[s[0]], s)):
+            if 2 * np.count_nonzero(taken[first:end]) <= end - first:
+                taken[first:end] = True
+                spans.append((t, first, end, float(covered / self.sizes[t])))
+        return places, sorted(spans, key=lambda s: s[1:3])
+
+    def _chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """Spans of templates (with the number of words covered) that chain
+        runs.  From one run to the next, text and template go on by at most
+        ``max_gap`` words; words in both runs count once.
+
+        For each place in a template, the best chain that ends there is kept,
+        until a better one comes or the text has left it behind.
+        """
+        gap, size = self.max_gap, self.automaton.total + 1
+        until, covered, start = np.full(size, -size - gap), np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for end, n, state in runs:
+            ends = self.automaton.ends(state)
+            shift = np.arange(-gap, min(n, gap))
+            last = (ends - n)[:, None] + shift  # where a chain before this run may end
+            again = np.maximum(np.maximum(until[last] - (end - n), shift), 0)
+            total = np.where((until[last] >= end - n - gap) & (again < n), covered[last] + n - again, 0)
+            choice = total.argmax(axis=1)
+            rows = np.arange(len(ends))
+            total, last = total[rows, choice], last[rows, choice]
+            first = np.where(total > n, start[last], end - n)
+            total = np.maximum(total, n)
+            new = (total >= covered[ends]) | (until[ends] < end - gap)
+            ends, total, first = ends[new], total[new], first[new]
+            until[ends], covered[ends], start[ends] = end, total, first
+            template = self.template[ends - 1]
+            for i in np.flatnonzero(total >= self.enough[template]).tolist():
+                key = int(template[i]), int(first[i])
+                best[key] = max(best.get(key, (0, 0)), (int(total[i]), -end))
+        return [(t, first, -end, n) for (t, first), (n, end) in best.items()]
+
+
+@lru_cache(maxsize=1)
+def _scanner(phrases: tuple, templates: tuple, *limits: float) -> LicenseScanner:
+    """One scanner for all tasks of a Python worker."""
+    return LicenseScanner(dict(phrases), dict(templates), *limits)
 
 
 FOUND = (
@@ -234,6 +247,7 @@ def scan_licenses(
     min_run: int = 4,
     min_cover: float = 0.6,
     min_part: int = 40,
+    max_gap: int = 32,
 ) -> DataFrame:
     """Licence phrases and template spans in every document (``doc_id``,
     ``text``).
@@ -241,15 +255,17 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, ``phrases`` (every place, words counted
     from 0) and ``spans`` (parts of the text that cover at least ``min_cover``
     of a template by runs of ``min_run`` words or more, or ``min_part`` words
-    of a passage of it).  Where templates share a passage, the one that covers
-    more of the text is named.  A null text counts as empty and has neither.  Repeated rows are scanned each for itself.
+    of it).  A span ends where text or template go on for more than ``max_gap``
+    words without such a run.  Where templates share a passage, the one that
+    covers more of the text is named.  A null text counts as empty and has
+    neither.  Repeated rows are scanned each for itself.
 
     One pass over the texts without a shuffle; memory for the templates
     depends on them alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates, min_run, min_cover, min_part)
+        scanner = _scanner(tuple(phrases.items()), tuple(templates.items()), min_run, min_cover, min_part, max_gap)
         kinds = pa.schema(
             [
                 ("doc_id", pa.int64()),

@@ -5,6 +5,7 @@ the operators' own."""
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -237,6 +238,54 @@ def test_whole_licences_and_later_parts():
     assert [s[0] for s in spans(mit + " other words " * 9 + mit)] == ["mit", "mit"]
 
 
+def test_longest_runs_and_their_places_equal_brute_force():
+    draw = random.Random(8)
+    some = lambda n: [draw.choice([b"a", b"b", b"c"]) for _ in range(draw.randrange(n))]
+    for _ in range(60):
+        templates, words = [some(14) for _ in range(3)], some(25) + [b"other"] + some(25)
+        automaton = license_scan.TemplateAutomaton(templates)
+        found = {end: (size, sorted(automaton.ends(state).tolist())) for end, size, state in automaton.runs(words)}
+        for end in range(1, len(words) + 1):
+            for size in range(end, 0, -1):
+                run = words[end - size : end]
+                at = [f + i + size for f, t in zip(automaton.first, templates) for i in range(len(t)) if t[i : i + size] == run]
+                if at:
+                    break
+            assert found.get(end) == ((size, at) if at else None)
+
+
+def test_spans_of_changed_templates_equal_brute_force():
+    """Each word of the template stands in it once, so that the passages left
+    by changes are the only runs; these are made up here."""
+    draw = random.Random(9)
+    template = [f"w{i}" for i in range(300)]
+    scanner = license_scan.LicenseScanner({}, {"made-up": " ".join(template)}, 4, 0.6, 40)
+    for _ in range(200):
+        text, spans, at = ["x"] * draw.randrange(5), [], 0
+        while at < len(template):
+            n = min(draw.choice([2, 3, 4, 30, 70]), len(template) - at)
+            if n >= 4:
+                near = spans and len(text) - spans[-1][1] <= 32 and at - spans[-1][3] <= 32
+                if near:
+                    spans[-1][1:] = [len(text) + n, spans[-1][2] + n, at + n]
+                else:
+                    spans.append([len(text), len(text) + n, n, at + n])
+            text += template[at : at + n]
+            at += n + draw.choice([1, 5, 40])
+            text += ["x"] * draw.choice([1, 5, 40])
+        found = scanner.scan([w.encode() for w in text])[1]
+        assert found == [(0, a, b, n / 300) for a, b, n, _ in spans if n >= 40]
+
+
+@pytest.mark.parametrize("words", ["the terms of the ", "of the license ", "gnu general public license "])
+def test_repetitive_texts_take_linear_time(words):
+    scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.TEMPLATES, 4, 0.6, 40)
+    start = time.process_time()
+    places, spans = scanner.scan(license_scan.words_of((words * (1_000_000 // len(words))).encode()))
+    assert time.process_time() - start < 60 and not spans
+    assert len(places) == (1_000_000 // len(words) if "gnu" in words else 0)
+
+
 def test_common_extensions_and_next_documents(docs, nothing):
     draw = random.Random(2)
     for _ in range(100):
