@@ -2,9 +2,11 @@
 All rows are made up."""
 
 import datetime as dt
+import tempfile
 
 from airlake.operators import history as hist
 from airlake.operators.tables import gathered
+from airlake.session import prepare
 from inputs import DEV1, history_body, response, write_inputs
 
 HOUR = dt.datetime(2021, 10, 1, 10)
@@ -28,3 +30,13 @@ def test_hours_fetched_in_a_row_are_one_period(spark, lake):
     periods = hist.covered_periods(spark.read.parquet(f"{folder}/history_responses.parquet"))
     found = sorted((r.period_start.hour, r.period_end.hour) for r in periods.collect())
     assert found == [(10, 13), (15, 16)]
+
+
+def test_small_files_do_not_all_go_to_one_task(spark):
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/rows"
+    spark.range(12).repartition(12).write.parquet(folder)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert prepare(spark).read.parquet(folder).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
