@@ -14,6 +14,8 @@ holds more than one block plus the halo.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,7 @@ def rolling_by_zone(
     long: int = 30,
     bucket: str = "hour",
     rows_per_task: int = 1_000_000,
+    save: Callable[[DataFrame], DataFrame] = lambda small: small,
 ) -> DataFrame:
     """Rolling mean over the row and ``short`` rows before it, and min and max
     over the row and ``long`` rows before it, per zone (NULL is one group)
@@ -104,6 +107,8 @@ def rolling_by_zone(
        then dropped.  The result equals one window over each zone's whole
        history, but no task holds more than a block.
 
+    ``save`` may store the small tables of steps 1 to 3.  The planner then knows
+    how small they are and joins them to the rows without shuffling these.
     """
     span = max(short, long)
     kv, kn = _key_cols(zone)
@@ -112,7 +117,7 @@ def rolling_by_zone(
 
     counts = base.groupBy("_kv", "_kn", "_b").agg(F.count(F.lit(1)).alias("_n"))
     wz = Window.partitionBy("_kv", "_kn").orderBy("_b")
-    offsets = (
+    offsets = save(
         counts.withColumn(
             "_off", F.coalesce(F.sum("_n").over(wz.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         )
@@ -130,10 +135,10 @@ def rolling_by_zone(
     near = starts.select(
         "_kv", "_kn", "_start", F.explode(F.sequence(F.greatest(F.col("_k0") - span, F.lit(1)), F.col("_k0") - 1)).alias("_k")
     )
-    needed = (
+    needed = save(
         near.join(offsets, ["_kv", "_kn", "_k"])
         .filter(F.col("_off") + F.col("_n") > F.col("_start") - span)
-        .select("_kv", "_kn", "_b")
+        .select("_kv", "_kn", "_b", "_n", "_off")
         .distinct()
     )
     requests = starts.select(
@@ -145,10 +150,9 @@ def rolling_by_zone(
 
     wt = Window.partitionBy("_kv", "_kn", "_b").orderBy(*_reverse_order(order))
     tails = (
-        base.join(needed, ["_kv", "_kn", "_b"], "left_semi")
+        base.join(needed, ["_kv", "_kn", "_b"])
         .withColumn("_p", F.row_number().over(wt))
         .filter(F.col("_p") <= span)
-        .join(offsets.select("_kv", "_kn", "_b", "_n", "_off"), ["_kv", "_kn", "_b"])
         .withColumn("_g", F.col("_off") + F.col("_n") - F.col("_p"))
         .drop("_p", "_n", "_off", "_b")
     )
@@ -159,9 +163,13 @@ def rolling_by_zone(
         .withColumn("_halo", F.lit(True))
     )
 
+    # A block is a stretch of a zone's buckets, so its first and last say it all.
+    blocks = save(offsets.groupBy("_kv", "_kn", "_blk").agg(F.min("_b").alias("_first"), F.max("_b").alias("_last")))
+    block = blocks.select(F.col("_kv").alias("_zv"), F.col("_kn").alias("_zn"), "_blk", "_first", "_last")
+    in_block = (F.col("_kv") == F.col("_zv")) & (F.col("_kn") == F.col("_zn")) & F.col("_b").between(F.col("_first"), F.col("_last"))
     rows = (
-        base.join(offsets.select("_kv", "_kn", "_b", "_blk"), ["_kv", "_kn", "_b"])
-        .drop("_b")
+        base.join(block, in_block)
+        .drop("_b", "_zv", "_zn", "_first", "_last")
         .withColumn("_halo", F.lit(False))
         .unionByName(halo)
     )

@@ -76,7 +76,7 @@ def context(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, keep: tupl
 
 
 def reading_from(
-    ctx: DataFrame, day_tz: str = "Europe/London", plain_rolling: bool = False, materialize: bool = True
+    ctx: DataFrame, day_tz: str = "Europe/London", plain_rolling: bool = False, materialize: bool = True, saved: bool = False
 ) -> DataFrame:
     """The reading view over context rows: daily area and zone statistics by
     ``day_tz`` date and rolling zone CO2 over all days.  Keeps ``start_time``
@@ -85,12 +85,16 @@ def reading_from(
     The statistics read the context rows five times (two daily aggregates,
     and the counts, tails and rows of the rolling windows), so with
     ``materialize`` the context is computed once and checkpointed first.
+    ``saved`` says that it already is.  With neither, no row is computed here.
     """
     if materialize:
         ctx = materialized(ctx)
     df = ctx.withColumn("day", F.to_date(F.from_utc_timestamp(F.col("time_utc"), day_tz)))
-    roll = windows.rolling_by_zone_plain if plain_rolling else windows.rolling_by_zone
-    df = roll(df, "zone", READING_ORDER)
+    if plain_rolling:
+        df = windows.rolling_by_zone_plain(df, "zone", READING_ORDER)
+    else:
+        save = {"save": materialized} if materialize or saved else {}
+        df = windows.rolling_by_zone(df, "zone", READING_ORDER, **save)
     df = windows.daily_stats(df, "area", "day", "area")
     df = windows.daily_stats(df, "zone", "day", "zone")
     return df.select(*READING_COLUMNS, "start_time", "day")

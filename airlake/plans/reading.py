@@ -58,7 +58,7 @@ def reading_view(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF)
 def zone_rolling_co2(spark: SparkSession, source_dir: str, as_of=base.REPORT_AS_OF) -> DataFrame:
     """The rolling zone CO2 statistics on their own."""
     ctx = materialized(base.context(spark, source_dir, as_of))
-    df = windows.rolling_by_zone(ctx, "zone", base.READING_ORDER)
+    df = windows.rolling_by_zone(ctx, "zone", base.READING_ORDER, save=materialized)
     return df.select(
         "zone",
         "device_id",

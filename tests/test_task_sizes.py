@@ -5,8 +5,9 @@ import datetime as dt
 import tempfile
 
 from airlake.operators import history as hist
+from airlake.operators import windows
 from airlake.operators.tables import gathered
-from airlake.session import prepare
+from airlake.session import materialized, prepare
 from inputs import DEV1, history_body, response, write_inputs
 
 HOUR = dt.datetime(2021, 10, 1, 10)
@@ -40,3 +41,16 @@ def test_small_files_do_not_all_go_to_one_task(spark):
         assert prepare(spark).read.parquet(folder).rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_rolling_statistics_shuffle_the_rows_once(spark, lake):
+    prepare(spark)
+    rows = [("Z", HOUR + dt.timedelta(minutes=n), "d", None, float(n)) for n in range(90)]
+    df = materialized(spark.createDataFrame(rows, "zone string, time_utc timestamp, device_id string, start_time timestamp, co2 double"))
+    order = ["time_utc", "device_id", "start_time"]
+    found = windows.rolling_by_zone(df, "zone", order, rows_per_task=40, save=materialized)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    columns = ["time_utc", "co2_mean_rolling_5_rows", "co2_min_rolling_30_rows", "co2_max_rolling_30_rows"]
+    plain = windows.rolling_by_zone_plain(df, "zone", order)
+    assert sorted(map(tuple, found.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
