@@ -4,11 +4,13 @@ All rows are made up."""
 import datetime as dt
 import tempfile
 
+from airlake.operators import day_tables, messages, windows
 from airlake.operators import history as hist
-from airlake.operators import windows
 from airlake.operators.tables import gathered
+from airlake.plans.history import SensorTables
 from airlake.session import materialized, prepare
-from inputs import DEV1, history_body, response, write_inputs
+from airlake.sources import tables
+from inputs import DEV1, DEV2, history_body, message, response, write_inputs
 
 HOUR = dt.datetime(2021, 10, 1, 10)
 
@@ -54,3 +56,23 @@ def test_rolling_statistics_shuffle_the_rows_once(spark, lake):
     columns = ["time_utc", "co2_mean_rolling_5_rows", "co2_min_rolling_30_rows", "co2_max_rolling_30_rows"]
     plain = windows.rolling_by_zone_plain(df, "zone", order)
     assert sorted(map(tuple, found.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
+
+
+def test_loading_a_window_shuffles_no_other_rows(spark, lake, monkeypatch):
+    prepare(spark)
+    values = dict(air_quality="Good", co2=500.0, humidity=40.0, temperature=20.0)
+    stored = [message(device, f"2021-10-01T{hour}:{minute:02}:30+00:00", **values) for device in (DEV1, DEV2) for hour in (10, 12) for minute in range(5)]
+    start = HOUR + dt.timedelta(minutes=2, seconds=45)  # within a minute that has a stored row
+    entry = {"time": "2021-10-01T10:02:50+00:00", "CO2": 900}
+    folder = write_inputs(spark, stored, [response(1, start, start, history_body([(DEV1, "s", "n", [entry])]))])
+    store = SensorTables(spark, f"{lake}/store")
+    store.load_messages(tables.read_messages(spark, folder))
+
+    dealt = []
+    monkeypatch.setattr(day_tables, "gathered", lambda df, keys: dealt.append(df.count()) or gathered(df, keys))
+    store.apply(tables.read_responses(spark, folder))
+    assert dealt == [1]
+    assert store.raw().count() == 19  # two replaced by one
+    clean = sorted(map(tuple, store.clean().drop("day").collect()))
+    assert clean == sorted(map(tuple, messages.clean_rows(store.raw()).collect()))
+    assert (DEV1, HOUR + dt.timedelta(minutes=2), "Good", 900.0, 40.0, 20.0) in clean
