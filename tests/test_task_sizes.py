@@ -8,7 +8,7 @@ from airlake.operators import day_tables, messages, windows
 from airlake.operators import history as hist
 from airlake.operators.tables import gathered
 from airlake.plans.history import SensorTables
-from airlake.session import materialized, prepare
+from airlake.session import SHUFFLE_PARTS, materialized, prepare
 from airlake.sources import tables
 from inputs import DEV1, DEV2, history_body, message, response, write_inputs
 
@@ -76,3 +76,9 @@ def test_loading_a_window_shuffles_no_other_rows(spark, lake, monkeypatch):
     clean = sorted(map(tuple, store.clean().drop("day").collect()))
     assert clean == sorted(map(tuple, messages.clean_rows(store.raw()).collect()))
     assert (DEV1, HOUR + dt.timedelta(minutes=2), "Good", 900.0, 40.0, 20.0) in clean
+
+
+def test_grouping_starts_with_more_parts_than_the_session_asks_for(spark):
+    prepare(spark)
+    plan = spark.range(9).selectExpr("id % 2 AS half").groupBy("half").count()._jdf.queryExecution().executedPlan().toString()
+    assert f", {SHUFFLE_PARTS})" in plan
