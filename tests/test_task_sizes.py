@@ -78,6 +78,18 @@ def test_loading_a_window_shuffles_no_other_rows(spark, lake, monkeypatch):
     assert (DEV1, HOUR + dt.timedelta(minutes=2), "Good", 900.0, 40.0, 20.0) in clean
 
 
+def test_clean_rows_are_dealt_once_to_be_written_by_day(spark, lake, monkeypatch):
+    values = dict(air_quality="Good", co2=500.0, humidity=40.0, temperature=20.0)
+    stored = [message(DEV1, f"2021-10-0{day}T10:00:{second}+00:00", **values) for day in (1, 2) for second in (10, 20)]
+    store = SensorTables(prepare(spark), f"{lake}/store")
+    staged, stage = {}, store.tables.stage
+    monkeypatch.setattr(store.tables, "stage", lambda name, rows, *a, **k: staged.update({name: (rows, k)}) or stage(name, rows, *a, **k))
+    store.load_messages(tables.read_messages(spark, write_inputs(spark, stored)))
+    rows, settings = staged["clean"]
+    assert shuffles(rows) == 1 and settings["by_day"]
+    assert sorted(r.time_ for r in store.clean().collect()) == [dt.datetime(2021, 10, day, 10) for day in (1, 2)]
+
+
 def test_grouping_starts_with_more_parts_than_the_session_asks_for(spark):
     prepare(spark)
     plan = spark.range(9).selectExpr("id % 2 AS half").groupBy("half").count()._jdf.queryExecution().executedPlan().toString()
