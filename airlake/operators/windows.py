@@ -27,9 +27,21 @@ def _key_cols(key: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(key), F.lit("")), F.col(key).isNull()
 
 
-def daily_stats(df: DataFrame, key: str, day_col: str, scope: str, metrics=STAT_METRICS) -> DataFrame:
+def daily_stats(
+    df: DataFrame,
+    key: str,
+    day_col: str,
+    scope: str,
+    metrics=STAT_METRICS,
+    of: DataFrame | None = None,
+    save: Callable[[DataFrame], DataFrame] = lambda small: small,
+) -> DataFrame:
     """Adds ``{metric}_{scope}_{min,mean,max}`` over all rows with the same
-    ``key`` and ``day_col``; a NULL key is one group."""
+    ``key`` and ``day_col``; a NULL key is one group.
+
+    ``of`` are the same rows as ``df`` where they are cheaper to read.  ``save``
+    may store the statistics, which are small, so that the planner knows it.
+    """
     kv, kn = _key_cols(key)
     aggs = []
     for m in metrics:
@@ -38,8 +50,9 @@ def daily_stats(df: DataFrame, key: str, day_col: str, scope: str, metrics=STAT_
             F.avg(m).alias(f"{m}_{scope}_mean"),
             F.max(m).alias(f"{m}_{scope}_max"),
         ]
-    stats = (
-        df.select(kv.alias("_kv"), kn.alias("_kn"), F.col(day_col).alias("_kd"), *metrics)
+    stats = save(
+        (df if of is None else of)
+        .select(kv.alias("_kv"), kn.alias("_kn"), F.col(day_col).alias("_kd"), *metrics)
         .groupBy("_kv", "_kn", "_kd")
         .agg(*aggs)
     )
@@ -89,6 +102,7 @@ def rolling_by_zone(
     bucket: str = "hour",
     rows_per_task: int = 1_000_000,
     save: Callable[[DataFrame], DataFrame] = lambda small: small,
+    within: str | None = None,
 ) -> DataFrame:
     """Rolling mean over the row and ``short`` rows before it, and min and max
     over the row and ``long`` rows before it, per zone (NULL is one group)
@@ -109,13 +123,19 @@ def rolling_by_zone(
 
     ``save`` may store the small tables of steps 1 to 3.  The planner then knows
     how small they are and joins them to the rows without shuffling these.
+
+    ``within`` names a column that never falls as time passes and changes only
+    between buckets, such as the day.  Blocks then end where it changes, and each
+    task gets neighbouring values of it, so that the result can be written
+    partitioned by that column without another shuffle.
     """
     span = max(short, long)
     kv, kn = _key_cols(zone)
     ts = order[0]
-    base = df.withColumn("_b", F.date_trunc(bucket, F.col(ts))).withColumn("_kv", kv).withColumn("_kn", kn)
+    part = F.col(within) if within else F.lit(0)
+    base = df.withColumns({"_b": F.date_trunc(bucket, F.col(ts)), "_kv": kv, "_kn": kn, "_part": part})
 
-    counts = base.groupBy("_kv", "_kn", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = base.groupBy("_kv", "_kn", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_part").alias("_part"))
     wz = Window.partitionBy("_kv", "_kn").orderBy("_b")
     offsets = save(
         counts.withColumn(
@@ -128,7 +148,7 @@ def rolling_by_zone(
     # Block starts after a zone's first row, with the buckets just before
     # them that hold the halo (each bucket has a row, so at most ``span``).
     starts = (
-        offsets.groupBy("_kv", "_kn", "_blk")
+        offsets.groupBy("_part", "_kv", "_kn", "_blk")
         .agg(F.min("_off").alias("_start"), F.min("_k").alias("_k0"))
         .filter(F.col("_start") > 0)
     )
@@ -142,6 +162,7 @@ def rolling_by_zone(
         .distinct()
     )
     requests = starts.select(
+        "_part",
         "_kv",
         "_kn",
         F.col("_blk").alias("_target"),
@@ -154,7 +175,7 @@ def rolling_by_zone(
         .withColumn("_p", F.row_number().over(wt))
         .filter(F.col("_p") <= span)
         .withColumn("_g", F.col("_off") + F.col("_n") - F.col("_p"))
-        .drop("_p", "_n", "_off", "_b")
+        .drop("_p", "_n", "_off", "_b", "_part")
     )
     halo = (
         tails.join(requests, ["_kv", "_kn", "_g"])
@@ -164,18 +185,22 @@ def rolling_by_zone(
     )
 
     # A block is a stretch of a zone's buckets, so its first and last say it all.
-    blocks = save(offsets.groupBy("_kv", "_kn", "_blk").agg(F.min("_b").alias("_first"), F.max("_b").alias("_last")))
-    block = blocks.select(F.col("_kv").alias("_zv"), F.col("_kn").alias("_zn"), "_blk", "_first", "_last")
-    in_block = (F.col("_kv") == F.col("_zv")) & (F.col("_kn") == F.col("_zn")) & F.col("_b").between(F.col("_first"), F.col("_last"))
+    key = ["_part", "_kv", "_kn", "_blk"]
+    blocks = save(offsets.groupBy(*key).agg(F.min("_b").alias("_first"), F.max("_b").alias("_last")))
+    block = blocks.withColumnsRenamed({"_part": "_zp", "_kv": "_zv", "_kn": "_zn"})
+    same_zone = (F.col("_part") == F.col("_zp")) & (F.col("_kv") == F.col("_zv")) & (F.col("_kn") == F.col("_zn"))
+    in_block = same_zone & F.col("_b").between(F.col("_first"), F.col("_last"))
     rows = (
         base.join(block, in_block)
-        .drop("_b", "_zv", "_zn", "_first", "_last")
+        .drop("_b", "_zp", "_zv", "_zn", "_first", "_last")
         .withColumn("_halo", F.lit(False))
         .unionByName(halo)
     )
-    w = Window.partitionBy("_kv", "_kn", "_blk").orderBy(*_order(order))
+    if within:
+        rows = rows.repartitionByRange(*key)
+    w = Window.partitionBy(*key).orderBy(*_order(order))
     out = _add_rolling(rows, w, value, short, long)
-    return out.filter(~F.col("_halo")).drop("_blk", "_kv", "_kn", "_halo")
+    return out.filter(~F.col("_halo")).drop(*key, "_halo")
 
 
 def numbered_per_key(df: DataFrame, key: str, order_desc: str, name: str) -> DataFrame:

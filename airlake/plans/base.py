@@ -76,7 +76,12 @@ def context(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, keep: tupl
 
 
 def reading_from(
-    ctx: DataFrame, day_tz: str = "Europe/London", plain_rolling: bool = False, materialize: bool = True, saved: bool = False
+    ctx: DataFrame,
+    day_tz: str = "Europe/London",
+    plain_rolling: bool = False,
+    materialize: bool = True,
+    saved: bool = False,
+    by_day: bool = False,
 ) -> DataFrame:
     """The reading view over context rows: daily area and zone statistics by
     ``day_tz`` date and rolling zone CO2 over all days.  Keeps ``start_time``
@@ -86,17 +91,21 @@ def reading_from(
     and the counts, tails and rows of the rolling windows), so with
     ``materialize`` the context is computed once and checkpointed first.
     ``saved`` says that it already is.  With neither, no row is computed here.
+
+    With ``by_day`` each task of the result holds one or a few days, ready to be
+    written by day.  Tasks then sort their rows again, so blocks are smaller.
     """
     if materialize:
         ctx = materialized(ctx)
-    df = ctx.withColumn("day", F.to_date(F.from_utc_timestamp(F.col("time_utc"), day_tz)))
+    ctx = ctx.withColumn("day", F.to_date(F.from_utc_timestamp(F.col("time_utc"), day_tz)))
+    save = {"save": materialized} if materialize or saved else {}
     if plain_rolling:
-        df = windows.rolling_by_zone_plain(df, "zone", READING_ORDER)
+        df = windows.rolling_by_zone_plain(ctx, "zone", READING_ORDER)
     else:
-        save = {"save": materialized} if materialize or saved else {}
-        df = windows.rolling_by_zone(df, "zone", READING_ORDER, **save)
-    df = windows.daily_stats(df, "area", "day", "area")
-    df = windows.daily_stats(df, "zone", "day", "zone")
+        blocks = {"within": "day", "rows_per_task": 250_000} if by_day else {}
+        df = windows.rolling_by_zone(ctx, "zone", READING_ORDER, **blocks, **save)
+    df = windows.daily_stats(df, "area", "day", "area", of=ctx, **save)
+    df = windows.daily_stats(df, "zone", "day", "zone", of=ctx, **save)
     return df.select(*READING_COLUMNS, "start_time", "day")
 
 

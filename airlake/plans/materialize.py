@@ -90,8 +90,8 @@ def store_reading(tables: DayTables, context: DataFrame) -> list:
     new = materialized(cells(context).select(*CELLS.fieldNames()))
     days = reached_days(new, tables.read("cells"))
     if days:
-        view = base.reading_from(rows_for(context, new, days), materialize=False, saved=True)
-        tables.stage("reading", view.where(F.col("day").isin(days)), days)
+        view = base.reading_from(rows_for(context, new, days), materialize=False, saved=True, by_day=True)
+        tables.stage("reading", view.where(F.col("day").isin(days)), days, by_day=True)
         tables.stage("cells", new.where(F.col("day").isin(days)), days)
         tables.commit()
     return days

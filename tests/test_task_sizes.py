@@ -90,6 +90,21 @@ def test_clean_rows_are_dealt_once_to_be_written_by_day(spark, lake, monkeypatch
     assert sorted(r.time_ for r in store.clean().collect()) == [dt.datetime(2021, 10, day, 10) for day in (1, 2)]
 
 
+def test_rolling_statistics_lie_by_day_after_one_shuffle(spark, lake):
+    prepare(spark)
+    times = [HOUR + dt.timedelta(hours=n) for n in range(90)]
+    rows = [(zone, t, "d", None, float(t.day * 7 % 5 + t.hour), t.date()) for zone in ("Z", None) for t in times]
+    df = materialized(spark.createDataFrame(rows, "zone string, time_utc timestamp, device_id string, start_time timestamp, co2 double, day date"))
+    order = ["time_utc", "device_id", "start_time"]
+    found = windows.rolling_by_zone(df, "zone", order, rows_per_task=40, save=materialized, within="day")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(_part" in plan and "SortMergeJoin" not in plan
+    key = lambda row: (row[0] or "", *row[1:])
+    columns = ["zone", "time_utc", "co2_mean_rolling_5_rows", "co2_min_rolling_30_rows", "co2_max_rolling_30_rows"]
+    plain = windows.rolling_by_zone_plain(df, "zone", order)
+    assert sorted(map(key, found.select(*columns).collect())) == sorted(map(key, plain.select(*columns).collect()))
+
+
 def test_grouping_starts_with_more_parts_than_the_session_asks_for(spark):
     prepare(spark)
     plan = spark.range(9).selectExpr("id % 2 AS half").groupBy("half").count()._jdf.queryExecution().executedPlan().toString()
