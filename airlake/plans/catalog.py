@@ -7,13 +7,18 @@ Catalyst together with the views' own joins and windows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlake.operators.messages import with_lower_ids
 from airlake.plans import base, deployments
 from airlake.schemas import DEPLOYMENT_COLUMNS, DEVICE_COLUMNS, READING_COLUMNS, RAW
-from airlake.session import prepare
+from airlake.session import materialized, prepare
+from airlake.sources.tables import read_messages
 
 VIEWS = {"reading", "device_deployment"}
 
@@ -29,16 +34,19 @@ ORDER BY site NULLS FIRST
 def objects(spark: SparkSession, source_dir: str, materialize: bool = True) -> dict[str, DataFrame]:
     """The six objects, each with its documented columns in order.
 
-    With ``materialize`` the reading view's context rows are computed once up
-    front (see :func:`airlake.plans.base.reading_from`); listing columns
-    needs no rows and skips that.
+    With ``materialize`` the clean rows and the reading view's context rows are
+    computed once up front (see :func:`airlake.plans.base.reading_from`); listing
+    columns needs no rows and skips that.
     """
     prepare(spark)
-    ctx = base.context(spark, source_dir)
+    clean = base.clean(spark, source_dir)
+    if materialize:
+        clean = materialized(clean)
+    ctx = base.context_from(clean, base.device(spark, source_dir), base.deployment(spark, source_dir), base.REPORT_AS_OF)
     reading = base.reading_from(ctx, materialize=materialize).select(*READING_COLUMNS)
     return {
         "raw": base.raw(spark, source_dir).select(*RAW.fieldNames()),
-        "clean": base.clean(spark, source_dir),
+        "clean": clean,
         "device": base.device(spark, source_dir).select(*DEVICE_COLUMNS),
         "deployment": base.deployment(spark, source_dir).select(*DEPLOYMENT_COLUMNS),
         "reading": reading,
@@ -79,11 +87,27 @@ def adhoc_sql(spark: SparkSession, source_dir: str, query: str = EXAMPLE_SQL) ->
     return spark.sql(query)
 
 
-def profile(df: DataFrame, table_name: str) -> DataFrame:
+def outlines(df: DataFrame) -> DataFrame:
+    """One row per distinct row of ``df`` (of at most 63 columns): ``filled``,
+    with a bit set for each column that is not NULL, and two hashes of the row.
+
+    These 24 bytes are all that is shuffled to find copies.  Spark's hashes pass
+    over NULLs; ``filled`` tells such rows apart.
+    """
+    filled = reduce(add, [F.col(c).isNotNull().cast("long") * F.lit(1 << i) for i, c in enumerate(df.columns)])
+    row = [F.col(c) for c in df.columns]
+    return df.select(filled.alias("filled"), F.xxhash64(*row).alias("h1"), F.xxhash64(F.lit(1), *reversed(row)).alias("h2")).distinct()
+
+
+def profile(df: DataFrame, table_name: str, distinct: bool = False) -> DataFrame:
     """Row count and non-NULL count of every column in one pass; NaN is a
-    value, not NULL."""
+    value, not NULL.  With ``distinct``, copies of a row count once."""
     cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)])
+    if distinct:
+        rows, filled = outlines(df), [F.col("filled").bitwiseAND(F.lit(1 << i)) != 0 for i in range(len(cols))]
+    else:
+        rows, filled = df, [F.col(c).isNotNull() for c in cols]
+    agg = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(f).alias(f"_c{i}") for i, f in enumerate(filled)])
     entries = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -100,8 +124,8 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column profiles of raw, clean, device, deployment and reading."""
     objs = objects(spark, source_dir)
-    out = None
-    for name in ("raw", "clean", "device", "deployment", "reading"):
-        part = profile(objs[name], name)
-        out = part if out is None else out.unionByName(part)
+    delivered = with_lower_ids(read_messages(spark, source_dir)).select(*RAW.fieldNames())
+    out = profile(delivered, "raw", distinct=True)
+    for name in ("clean", "device", "deployment", "reading"):
+        out = out.unionByName(profile(objs[name], name))
     return out

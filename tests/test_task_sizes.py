@@ -7,6 +7,7 @@ import tempfile
 from airlake.operators import day_tables, messages, windows
 from airlake.operators import history as hist
 from airlake.operators.tables import gathered
+from airlake.plans.catalog import outlines, profile
 from airlake.plans.history import SensorTables
 from airlake.session import SHUFFLE_PARTS, materialized, prepare
 from airlake.sources import tables
@@ -105,6 +106,14 @@ def test_rolling_statistics_lie_by_day_after_one_shuffle(spark, lake):
     assert sorted(map(key, found.select(*columns).collect())) == sorted(map(key, plain.select(*columns).collect()))
 
 
+def test_copies_are_found_without_shuffling_whole_rows(spark):
+    rows = [("a", None, 1.0), ("a", None, 1.0), (None, "a", 1.0), ("a", "a", None), ("a", None, float("nan")), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert outlines(df).columns == ["filled", "h1", "h2"]
+    found = {r.column_name: (r.n_rows, r.n_non_null) for r in profile(df, "t", distinct=True).collect()}
+    assert found == {"x": (5, 3), "y": (5, 2), "z": (5, 3)}
+
+
 def test_grouping_starts_with_more_parts_than_the_session_asks_for(spark):
     prepare(spark)
     plan = spark.range(9).selectExpr("id % 2 AS half").groupBy("half").count()._jdf.queryExecution().executedPlan().toString()
