@@ -2,6 +2,7 @@
 All rows are made up."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
 from airlake.operators import day_tables, messages, windows
@@ -10,7 +11,7 @@ from airlake.operators.tables import gathered
 from airlake.plans.catalog import outlines, profile
 from airlake.plans.history import SensorTables
 from airlake.session import SHUFFLE_PARTS, materialized, prepare
-from airlake.sources import tables
+from airlake.sources import archive, tables
 from inputs import DEV1, DEV2, history_body, message, response, write_inputs
 
 HOUR = dt.datetime(2021, 10, 1, 10)
@@ -79,6 +80,35 @@ def test_loading_a_window_shuffles_no_other_rows(spark, lake, monkeypatch):
     assert (DEV1, HOUR + dt.timedelta(minutes=2), "Good", 900.0, 40.0, 20.0) in clean
 
 
+def test_responses_are_archived_from_where_they_lie_and_compressed(spark, lake):
+    text = lambda name: history_body([(DEV1, "s", name * 20_000, [])])
+    fetches = [response(n, HOUR + dt.timedelta(hours=n // 2), HOUR + dt.timedelta(days=n), text(f"n{n}")) for n in range(6)]
+    responses = tables.read_responses(spark, write_inputs(spark, responses=fetches))
+    latest = archive.latest_fetches(responses)
+    assert sorted(r.response_id for r in latest.collect()) == [1, 3, 5]
+    assert "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    archive.write_archive(responses, f"{lake}/archive")
+    files = list(pathlib.Path(lake, "archive").rglob("part-*"))
+    assert len(files) == 3 and sum(f.stat().st_size for f in files) < len(text("n1"))
+    assert sorted(r.body for r in archive.read_archive(spark, f"{lake}/archive").collect()) == [text(f"n{n}") for n in (1, 3, 5)]
+
+
+def test_a_response_listed_twice_is_archived_once(spark, lake):
+    fetch = response(1, HOUR, HOUR, history_body([(DEV1, "s", "n", [])]))
+    archive.write_archive(tables.read_responses(spark, write_inputs(spark, responses=[fetch, fetch])), f"{lake}/archive")
+    assert [r.body for r in archive.read_archive(spark, f"{lake}/archive").collect()] == [fetch[-1]]
+
+
+def test_rows_of_responses_are_shuffled_only_to_be_stored(spark, lake):
+    entry = {"time": "2021-10-01T10:02:50+00:00", "CO2": 900}
+    folder = write_inputs(spark, responses=[response(1, HOUR, HOUR, history_body([(DEV1, "s", "n", [entry, entry])]))])
+    assert shuffles(hist.incoming_rows(tables.read_responses(prepare(spark), folder))) == 0
+    store = SensorTables(spark, f"{lake}/store")
+    store.load_messages(tables.read_messages(spark, folder), tables.read_responses(spark, folder))
+    assert [r.co2 for r in store.raw().collect()] == [900.0]
+
+
 def test_clean_rows_are_dealt_once_to_be_written_by_day(spark, lake, monkeypatch):
     values = dict(air_quality="Good", co2=500.0, humidity=40.0, temperature=20.0)
     stored = [message(DEV1, f"2021-10-0{day}T10:00:{second}+00:00", **values) for day in (1, 2) for second in (10, 20)]
